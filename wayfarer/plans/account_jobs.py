@@ -10,7 +10,7 @@ from wayfarer.functions.devices import DEVICE_FAMILIES, family_flags
 from wayfarer.operators import accounts as acc
 from wayfarer.operators import calendar as cal
 from wayfarer.operators import encode
-from wayfarer.plans.session_jobs import summary_of
+from wayfarer.plans.session_jobs import SESSION_SUMMARY_SQL, summary_of
 from wayfarer.sources import tables
 
 
@@ -63,7 +63,7 @@ def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.accounts(spark, data_dir)
     rows = []
     for c in acc.DATE_COLUMNS:
-        parsed = acc.parse_strict_date(F.col(c)) if hasattr(acc, "parse_strict_date") else None
+        parsed = acc.parse_strict_date(F.col(c))
         rows.append(F.struct(F.lit(c).alias("column_name"), F.min(parsed).alias("earliest"),
                              F.max(parsed).alias("latest"),
                              F.count_if(acc.unparsed(F.col(c))).cast("bigint").alias("unparsed")))
@@ -456,3 +456,114 @@ SELECT action_count_quartile, count(*) AS accounts,
        avg(n) AS avg_actions
 FROM b GROUP BY action_count_quartile
 """
+
+_ENRICHED_SQL = _ACCOUNTS_SQL + """,
+summ AS (""" + SESSION_SUMMARY_SQL + """),
+enriched AS (
+  SELECT a.*, s.user_id IS NULL AS absent,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.action_count END AS action_count,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.duration END AS duration,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.avg_duration END AS avg_duration,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.max_duration END AS max_duration,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.min_duration END AS min_duration,
+    CASE WHEN s.user_id IS NULL THEN 'missing' ELSE s.action END AS action,
+    CASE WHEN s.user_id IS NULL THEN 'missing' ELSE s.action_type END AS action_type,
+    CASE WHEN s.user_id IS NULL THEN 'missing' ELSE s.action_detail END AS action_detail,
+    CASE WHEN s.user_id IS NULL THEN 'missing' ELSE s.device_type END AS device_type,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.unique_actions END AS unique_actions,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.unique_action_types END AS unique_action_types,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.unique_action_details END AS unique_action_details,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.unique_device_types END AS unique_device_types,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.apple_device END AS apple_device,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.desktop_device END AS desktop_device,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.tablet_device END AS tablet_device,
+    CASE WHEN s.user_id IS NULL THEN 0 ELSE s.mobile_device END AS mobile_device
+  FROM accts a LEFT JOIN summ s ON s.user_id = a.id)
+"""
+
+ATTACH_SESSION_SUMMARY_SQL = "WITH " + _ENRICHED_SQL + """
+SELECT id, split, action_count, duration, avg_duration, max_duration, min_duration, action,
+       action_type, action_detail, device_type, unique_actions, unique_action_types,
+       unique_action_details, unique_device_types, apple_device::INT AS apple_device,
+       desktop_device::INT AS desktop_device, tablet_device::INT AS tablet_device,
+       mobile_device::INT AS mobile_device
+FROM enriched
+"""
+
+DURATION_BINS_SQL = "WITH " + _ENRICHED_SQL + """
+SELECT id, (CASE WHEN duration = 0 THEN 0 WHEN duration <= 877166.25 THEN 1 ELSE 2 END)::INT AS duration_group,
+       (CASE WHEN avg_duration = 0 THEN 0 WHEN avg_duration <= 16553.7889474 THEN 1 ELSE 2 END)::INT
+         AS avg_duration_group
+FROM enriched
+"""
+
+COLLAPSE_RARE_VALUES_SQL = "WITH " + _ENRICHED_SQL + """,
+m AS (SELECT id, split, CASE WHEN first_browser IN ('Mobile Safari', 'Chrome Mobile', 'IE Mobile',
+        'Mobile Firefox', 'Android Browser') THEN 'Mobile' ELSE first_browser END AS first_browser,
+        language, affiliate_provider, action, action_type, action_detail, device_type FROM enriched),
+t AS (SELECT count(*) AS n FROM m WHERE split = 'train'),
+long AS (UNPIVOT (SELECT * FROM m WHERE split = 'train') ON first_browser, language,
+         affiliate_provider, action, action_type, action_detail, device_type
+         INTO NAME c VALUE v),
+kept AS (SELECT c, v FROM long, t GROUP BY c, v, t.n
+         HAVING count(*) >= (CASE WHEN c = 'language' THEN 0.001 ELSE 0.005 END) * t.n)
+SELECT id,
+  CASE WHEN first_browser IS NULL OR first_browser IN (SELECT v FROM kept WHERE c = 'first_browser')
+       THEN first_browser ELSE 'Other' END AS first_browser,
+  CASE WHEN language IS NULL OR language IN (SELECT v FROM kept WHERE c = 'language')
+       THEN language ELSE 'Other' END AS language,
+  CASE WHEN affiliate_provider IS NULL OR affiliate_provider IN (SELECT v FROM kept WHERE c = 'affiliate_provider')
+       THEN affiliate_provider ELSE 'other' END AS affiliate_provider,
+  CASE WHEN action IS NULL OR action IN (SELECT v FROM kept WHERE c = 'action')
+       THEN action ELSE 'Other' END AS action,
+  CASE WHEN action_type IS NULL OR action_type IN (SELECT v FROM kept WHERE c = 'action_type')
+       THEN action_type ELSE 'Other' END AS action_type,
+  CASE WHEN action_detail IS NULL OR action_detail IN (SELECT v FROM kept WHERE c = 'action_detail')
+       THEN action_detail ELSE 'Other' END AS action_detail,
+  CASE WHEN device_type IS NULL OR device_type IN (SELECT v FROM kept WHERE c = 'device_type')
+       THEN device_type ELSE 'Other' END AS device_type
+FROM m
+"""
+
+
+def _scaled(c: str, expr: str) -> str:
+    return (f"CASE WHEN {expr} IS NULL THEN NULL WHEN r.hi_{c} = r.lo_{c} THEN 0.0 "
+            f"ELSE ({expr} - r.lo_{c}) / (r.hi_{c} - r.lo_{c}) END AS {c}")
+
+
+_AGE_EXPR = "coalesce(CASE WHEN isnan(age) THEN NULL WHEN age > 80 THEN 80.0 ELSE age END, 33.0)"
+
+MIN_MAX_SCALE_SQL = "WITH " + _ENRICHED_SQL + """,
+x AS (SELECT id, split, """ + _AGE_EXPR + " AS age, " + ", ".join(
+    f"{c}::DOUBLE AS {c}" for c in CONTINUOUS_COLUMNS[1:]) + """ FROM enriched),
+r AS (SELECT """ + ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in CONTINUOUS_COLUMNS) + """
+      FROM x WHERE split = 'train')
+SELECT id, """ + ", ".join(_scaled(c, "x." + c) for c in CONTINUOUS_COLUMNS) + """
+FROM x, r
+"""
+
+BOOKING_RATE_BY_DEVICE_SQL = "WITH " + _ENRICHED_SQL + """
+SELECT device_type, count(*) AS accounts,
+       count(*) FILTER (WHERE country_destination IS NOT NULL AND country_destination <> 'NDF') AS booked,
+       booked / count(*) AS booking_rate,
+       CASE WHEN booked > 0 THEN count(*) FILTER (WHERE country_destination = 'US') / booked ELSE 0.0 END
+         AS us_share
+FROM enriched WHERE split = 'train' GROUP BY device_type
+"""
+
+HOLDOUT_SPLIT_SQL = """
+SELECT id, CASE WHEN ('0x' || substr(md5('2:' || id), 1, 8))::UBIGINT / 4294967296.0 < 0.2
+                THEN 'holdout' ELSE 'train' END AS split
+FROM train_accounts
+"""
+
+REBALANCE_CLASSES_SQL = """
+WITH c AS (SELECT country_destination, count(*) AS n FROM train_accounts
+           WHERE country_destination IS NOT NULL GROUP BY 1),
+m AS (SELECT country_destination, sum(n) OVER () / (count(*) OVER () * n) AS m FROM c),
+r AS (SELECT t.id, t.country_destination,
+             (floor(m.m) + CASE WHEN ('0x' || substr(md5('7:' || t.id), 1, 8))::UBIGINT / 4294967296.0
+                                     < m.m - floor(m.m) THEN 1 ELSE 0 END)::INT AS copies
+      FROM train_accounts t JOIN m USING (country_destination))
+SELECT id, country_destination, copy::INT AS copy FROM r, range(1, copies + 1) t(copy)
+"""
