@@ -567,3 +567,10 @@ r AS (SELECT t.id, t.country_destination,
       FROM train_accounts t JOIN m USING (country_destination))
 SELECT id, country_destination, copy::INT AS copy FROM r, range(1, copies + 1) t(copy)
 """
+
+INGEST_ACCOUNTS_SQL = "WITH " + _PARSED_SQL + """
+SELECT id, split, dac AS date_account_created, timestamp_first_active, dfb AS date_first_booking,
+       gender, age, signup_method, signup_flow, language, affiliate_channel, affiliate_provider,
+       first_affiliate_tracked, signup_app, first_device_type, first_browser, country_destination
+FROM parsed WHERE dac IS NOT NULL AND (date_first_booking IS NULL OR dfb IS NOT NULL)
+"""
