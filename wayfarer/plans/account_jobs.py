@@ -178,8 +178,8 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.holdout_split(tables.train_accounts(spark, data_dir)).select("id", "split")
 
 
-def _booked(label=F.col("country_destination")):
-    return F.coalesce(label != F.lit("NDF"), F.lit(False))
+def _booked():
+    return F.coalesce(F.col("country_destination") != F.lit("NDF"), F.lit(False))
 
 
 def booking_rate_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
