@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.session import materialize
+
 FILL_CONSTANTS = {"action": "message", "action_type": "missing", "action_detail": "missing"}
 IMPUTED_COLUMNS = ("action_type", "action_detail")
 # Actions whose (action_type, action_detail) are forced, overwriting the log.
@@ -93,7 +95,7 @@ def fitted_fills(df: DataFrame, per_action: bool = True,
     Level 1 is the group's own commonest value; level 2 (``per_action``) the
     commonest value of the action over all users after level 1.
     """
-    counts = value_counts_by(df, ["user_id", "action"], cols)
+    counts = materialize(value_counts_by(df, ["user_id", "action"], cols))
     user_modes = group_modes(counts, ["user_id", "action"])
     needed = user_modes.where(F.col("nulls") > 0)
     if per_action:

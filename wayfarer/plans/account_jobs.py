@@ -11,6 +11,7 @@ from wayfarer.operators import accounts as acc
 from wayfarer.operators import calendar as cal
 from wayfarer.operators import encode
 from wayfarer.plans.session_jobs import SESSION_SUMMARY_SQL, summary_of
+from wayfarer.session import materialize
 from wayfarer.sources import tables
 
 
@@ -133,7 +134,7 @@ def device_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_rare_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = acc.merge_mobile_browsers(enriched_accounts(spark, data_dir))
+    enriched = materialize(acc.merge_mobile_browsers(enriched_accounts(spark, data_dir)))
     model = encode.fit_rare_values(enriched.where(F.col("split") == "train"))
     return model.transform(enriched).select("id", *encode.RARE_SHARES)
 
@@ -151,7 +152,7 @@ CONTINUOUS_COLUMNS = ("age", "signup_flow", "action_count", "duration", "avg_dur
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = acc.impute_age(acc.cap_age(enriched_accounts(spark, data_dir)))
+    enriched = materialize(acc.impute_age(acc.cap_age(enriched_accounts(spark, data_dir))))
     model = encode.fit_min_max(enriched.where(F.col("split") == "train"), list(CONTINUOUS_COLUMNS))
     return model.transform(enriched).select("id", *CONTINUOUS_COLUMNS)
 

@@ -80,3 +80,13 @@ def local_path(path: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several branches of a plan read,
+    so they are neither recomputed nor lost with an executor.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
