@@ -575,3 +575,54 @@ SELECT id, split, dac AS date_account_created, timestamp_first_active, dfb AS da
        first_affiliate_tracked, signup_app, first_device_type, first_browser, country_destination
 FROM parsed WHERE dac IS NOT NULL AND (date_first_booking IS NULL OR dfb IS NOT NULL)
 """
+
+
+def destination_distance_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per destination beside its distance and language distance from the home market.
+
+    Only labels present in the destinations table count (no-booking and 'other'
+    have no geography). The destination table has one row per country, so it
+    is broadcast.
+    """
+    from pyspark.sql import Window
+    dest = tables.read_table(spark, data_dir, "destinations")
+    booked = (tables.train_accounts(spark, data_dir).groupBy("country_destination")
+              .agg(F.count(F.lit(1)).alias("bookings")))
+    joined = booked.join(F.broadcast(dest), "country_destination")
+    return joined.select(
+        F.col("country_destination").alias("country"), "bookings",
+        (F.col("bookings") / F.sum("bookings").over(Window.partitionBy())).alias("share"),
+        "distance_km", "destination_language",
+        F.col("language_levenshtein_distance").alias("language_distance"))
+
+
+def booking_rate_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled accounts that book, and the US share of bookings, per age group."""
+    train = tables.train_accounts(spark, data_dir)
+    per = train.groupBy(bins.bin_age(F.col("age")).alias("age_group")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(_booked()).cast("bigint").alias("booked"),
+        F.count_if(F.col("country_destination") == "US").alias("_us"))
+    return per.select("age_group", "accounts", "booked",
+                      (F.col("booked") / F.col("accounts")).alias("booking_rate"),
+                      F.when(F.col("booked") > 0, F.col("_us") / F.col("booked"))
+                      .otherwise(0.0).alias("us_share"))
+
+
+DESTINATION_DISTANCE_MIX_SQL = """
+SELECT d.country_destination AS country, count(*) AS bookings,
+       count(*) / sum(count(*)) OVER () AS share, d.distance_km, d.destination_language,
+       d.language_levenshtein_distance AS language_distance
+FROM train_accounts t JOIN destinations d USING (country_destination)
+GROUP BY d.country_destination, d.distance_km, d.destination_language, d.language_levenshtein_distance
+"""
+
+BOOKING_RATE_BY_AGE_GROUP_SQL = """
+WITH a AS (SELECT (CASE WHEN age IS NULL OR isnan(age) THEN 0 WHEN age < 18 THEN 1 WHEN age <= 33 THEN 2
+                        WHEN age <= 42 THEN 3 ELSE 4 END)::INT AS age_group, country_destination AS c
+           FROM train_accounts)
+SELECT age_group, count(*) AS accounts, count(*) FILTER (WHERE c IS NOT NULL AND c <> 'NDF') AS booked,
+       booked / count(*) AS booking_rate,
+       CASE WHEN booked > 0 THEN count(*) FILTER (WHERE c = 'US') / booked ELSE 0.0 END AS us_share
+FROM a GROUP BY age_group
+"""
