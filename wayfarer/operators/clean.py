@@ -88,21 +88,30 @@ def _action_modes_after_user_fill(counts: DataFrame, user_modes: DataFrame) -> D
                      .agg(mode_of(F.col("value"), F.col("count")).alias("action_mode")))
 
 
-def fitted_fills(df: DataFrame, per_action: bool = True,
-                 cols: tuple[str, ...] = IMPUTED_COLUMNS) -> DataFrame:
+def fill_counts(df: DataFrame, cols: tuple[str, ...] = IMPUTED_COLUMNS) -> DataFrame:
+    """The value-count table every fill is fitted from (additive across batches)."""
+    return value_counts_by(df, ["user_id", "action"], cols)
+
+
+def action_modes(counts: DataFrame) -> DataFrame:
+    """(action, column_name, action_mode) after the per-user fill, from a value-count table."""
+    return _action_modes_after_user_fill(counts, group_modes(counts, ["user_id", "action"]))
+
+
+def fills_from_counts(counts: DataFrame, per_action: bool = True,
+                      cols: tuple[str, ...] = IMPUTED_COLUMNS) -> DataFrame:
     """Fill values for every (user_id, action) group that holds a null in ``cols``.
 
     Level 1 is the group's own commonest value; level 2 (``per_action``) the
     commonest value of the action over all users after level 1.
     """
-    counts = materialize(value_counts_by(df, ["user_id", "action"], cols))
     user_modes = group_modes(counts, ["user_id", "action"])
     needed = user_modes.where(F.col("nulls") > 0)
     if per_action:
-        action_modes = _action_modes_after_user_fill(counts, user_modes)
-        needed = (needed.join(action_modes.withColumnRenamed("action", "_a"),
+        modes = _action_modes_after_user_fill(counts, user_modes)
+        needed = (needed.join(modes.withColumnRenamed("action", "_a"),
                               on=[needed["action"].eqNullSafe(F.col("_a")),
-                                  needed["column_name"] == action_modes["column_name"]],
+                                  needed["column_name"] == modes["column_name"]],
                               how="left")
                         .select("user_id", "action", needed["column_name"],
                                 F.coalesce("mode", "action_mode").alias("fill")))
@@ -113,6 +122,37 @@ def fitted_fills(df: DataFrame, per_action: bool = True,
                          for c in cols]))
 
 
+def fitted_fills(df: DataFrame, per_action: bool = True,
+                 cols: tuple[str, ...] = IMPUTED_COLUMNS) -> DataFrame:
+    """Fit the fills of ``df``; the value-count table is checkpointed once and reused."""
+    counts = materialize(fill_counts(df, cols))
+    return fills_from_counts(counts, per_action, cols)
+
+
+def value_counts_of(df: DataFrame, key: str = "action", value: str = "secs_elapsed") -> DataFrame:
+    """(key, value, n) over non-null values: the additive state of exact medians."""
+    return (df.where(F.col(value).isNotNull()).groupBy(key, value)
+              .agg(F.count(F.lit(1)).alias("n")))
+
+
+def medians_from_counts(counts: DataFrame, key: str = "action", value: str = "secs_elapsed"
+                        ) -> DataFrame:
+    """Exact median per key from a (key, value, n) table: mean of the two middle values.
+
+    The running count is a window over distinct values of one key, not over rows.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(value)
+    ranked = counts.select(key, value, F.sum("n").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum("n").over(Window.partitionBy(key)).alias("total"))
+    lo_rank = F.floor((F.col("total") - 1) / 2) + 1
+    hi_rank = F.floor(F.col("total") / 2) + 1
+    per = ranked.groupBy(key).agg(F.min(F.when(F.col("cum") >= lo_rank, F.col(value))).alias("lo"),
+                                  F.min(F.when(F.col("cum") >= hi_rank, F.col(value))).alias("hi"))
+    return per.select(key, (F.col("lo") + (F.col("hi") - F.col("lo")) * 0.5).alias(f"{value}__fill"))
+
+
 def action_medians(df: DataFrame, key: str = "action", value: str = "secs_elapsed") -> DataFrame:
     """Exact median of ``value`` per ``key``.
 
@@ -163,6 +203,16 @@ def impute_duration_median(df: DataFrame) -> DataFrame:
     return apply_fills(df, None, action_medians(df))
 
 
+def finish_cleaning(df: DataFrame) -> DataFrame:
+    """Forced rules for three actions, then remaining null type/detail -> 'missing'."""
+    return fill_constants(override_rules(df), {c: FILL_CONSTANTS[c] for c in IMPUTED_COLUMNS})
+
+
+def with_named_actions(raw: DataFrame) -> DataFrame:
+    """Rows with a user, a null action named 'message'."""
+    return fill_constants(drop_null_users(raw), {"action": FILL_CONSTANTS["action"]})
+
+
 def clean_sessions(raw: DataFrame) -> DataFrame:
     """The whole cleaning cascade, in order.
 
@@ -171,10 +221,9 @@ def clean_sessions(raw: DataFrame) -> DataFrame:
     actions; 5. remaining nulls -> 'missing'; 6. null durations -> the
     action's exact median. Every other column passes through unchanged.
     """
-    base = fill_constants(drop_null_users(raw), {"action": FILL_CONSTANTS["action"]})
-    filled = apply_fills(base, fitted_fills(base, per_action=True), action_medians(base))
-    ruled = override_rules(filled)
-    return fill_constants(ruled, {c: FILL_CONSTANTS[c] for c in IMPUTED_COLUMNS})
+    base = with_named_actions(raw)
+    return finish_cleaning(apply_fills(base, fitted_fills(base, per_action=True),
+                                       action_medians(base)))
 
 
 def tied_modes(df: DataFrame, keys: tuple[str, ...] = ("user_id", "action"),
