@@ -1,0 +1,43 @@
+"""Generic relational operators and the CSV scan."""
+
+from pyspark.sql import functions as F
+
+from wayfarer.operators import relational as R
+from wayfarer.sources.csv import csv_scan, write_submission_csv
+
+
+def test_filters_and_projection(spark):
+    df = spark.createDataFrame([(1, "a", 10.0), (2, None, None), (3, "b", 90.0)],
+                               "id int, c string, age double")
+    assert R.filter_nulls(df, "c").count() == 2
+    assert R.filter_nulls(df, "c", keep_null=True).count() == 1
+    assert R.filter_compare(df, F.col("age") > 80).count() == 1
+    assert R.filter_membership(df, "c", ["a", "z"]).count() == 1
+    out = R.project_columns(df, keep=["id", "c"], rename={"c": "v"}, drop=["id"])
+    assert out.columns == ["v"]
+
+
+def test_flag_membership_and_joins(spark):
+    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "id int, k string")
+    dim = spark.createDataFrame([("x",), ("x",), (None,)], "key string")
+    flags = {r["id"]: r["f"] for r in R.flag_membership(df, dim, "k", "key", "f").collect()}
+    assert flags == {1: 1, 2: 0, 3: 0}
+    right = spark.createDataFrame([("x", 5)], "key string, v int")
+    assert R.join_inner(df, right, "k", "key").count() == 1
+
+
+def test_conditional_counts(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", None), ("c", "t")],
+                               "action string, action_type string")
+    out = R.conditional_counts(df, "action", F.col("action_type").isNull()).collect()
+    assert [(r["action"], r["count"]) for r in out] == [("a", 2), ("b", 1)]
+
+
+def test_csv_round_trip(spark, tmp_path):
+    rows = spark.createDataFrame([("u1", 2, "US"), ("u1", 1, "NDF"), ("u2", 1, "FR")],
+                                 "id string, rank int, country string")
+    path = str(tmp_path / "sub")
+    write_submission_csv(rows.repartition(1), path)
+    back = csv_scan(spark, path, schema=None)
+    assert back.columns == ["id", "country"]
+    assert [tuple(r) for r in back.collect()] == [("u1", "NDF"), ("u1", "US"), ("u2", "FR")]

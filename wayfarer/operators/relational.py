@@ -1,0 +1,71 @@
+"""Generic relational operators: projection, null and predicate filters, membership,
+origin splits, equi-joins, lookups and semi-join flags."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None,
+                    rename: dict[str, str] | None = None,
+                    drop: list[str] | None = None) -> DataFrame:
+    """Select, rename and drop columns in one projection (pruned down to the scan)."""
+    out = df.select(*keep) if keep else df
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    if drop:
+        out = out.drop(*drop)
+    return out
+
+
+def filter_nulls(df: DataFrame, col: str, keep_null: bool = False) -> DataFrame:
+    """Rows where ``col`` is not null (or, with ``keep_null``, only the null rows)."""
+    return df.where(F.col(col).isNull() if keep_null else F.col(col).isNotNull())
+
+
+def filter_compare(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows matching a comparison; a null comparison never matches (SQL semantics)."""
+    return df.where(F.coalesce(predicate, F.lit(False)))
+
+
+def filter_membership(df: DataFrame, col: str, values: list) -> DataFrame:
+    return df.where(F.col(col).isin(list(values)))
+
+
+def split_by_origin(df: DataFrame, split_col: str = "split", label: str = "country_destination"
+                    ) -> tuple[DataFrame, DataFrame]:
+    """(labelled rows, unlabelled rows without the label column)."""
+    labelled = df.where(F.col(split_col) == "train")
+    unlabelled = df.where(F.col(split_col) != "train").drop(label)
+    return labelled, unlabelled
+
+
+def join_inner(df: DataFrame, right: DataFrame, left_on: str, right_on: str | None = None
+               ) -> DataFrame:
+    """Inner equi-join on named keys; the right key is dropped when names differ."""
+    right_on = right_on or left_on
+    if right_on == left_on:
+        return df.join(right, left_on, "inner")
+    return df.join(right, df[left_on] == right[right_on], "inner").drop(right[right_on])
+
+
+def join_lookup(df: DataFrame, stats: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of group statistics; adaptive execution broadcasts it if it proves small."""
+    return df.join(stats, on, "left")
+
+
+def conditional_counts(df: DataFrame, col: str, where: Column) -> DataFrame:
+    """Frequencies of ``col`` among rows matching ``where``, commonest first."""
+    return (df.where(where & F.col(col).isNotNull()).groupBy(col)
+              .agg(F.count(F.lit(1)).alias("count"))
+              .orderBy(F.desc("count"), F.asc(col)))
+
+
+def flag_membership(df: DataFrame, dim: DataFrame, left_on: str, right_on: str,
+                    flag: str) -> DataFrame:
+    """0/1 column: does the row's key occur in ``dim``? One left join on distinct keys."""
+    keys = dim.select(F.col(right_on).alias("_k")).where(F.col("_k").isNotNull()).distinct() \
+              .withColumn(flag, F.lit(1))
+    joined = df.join(keys, df[left_on] == keys["_k"], "left").drop("_k")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(0)))
