@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cutoffs fitted once on the original site data.
+# Default cutoffs and fill values, fitted once on a full history of site data.
 ACTIVITY_EDGES = (17, 43, 97)
 AGE_EDGES = (18, 33, 42)
 AGE_CAP = 80

@@ -87,8 +87,8 @@ def inactive_accounts(accounts: DataFrame, sessions: DataFrame) -> DataFrame:
 def attach_summary(accounts: DataFrame, summary: DataFrame) -> DataFrame:
     """Left-join the session summary; accounts without one get 'missing' and 0.
 
-    One join replaces the inner join, anti join and stack of the original
-    flow; summary rows of unknown users drop out.
+    A single left join keeps every account exactly once; summary rows of
+    unknown users drop out.
     """
     joined = accounts.join(summary, accounts["id"] == summary["user_id"], "left")
     absent = F.col("user_id").isNull()
