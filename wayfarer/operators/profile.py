@@ -63,16 +63,71 @@ def describe_numeric(df: DataFrame, table_name: str, cols: list[str]) -> DataFra
     return out.withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
 
 
+def exact_percentiles(df: DataFrame, col: str, fractions: list[float],
+                      accuracy: int = 100000) -> list[float | None]:
+    """Linearly interpolated percentiles, exact, without gathering a column in one task.
+
+    Pass 1 takes the count and sketch quantiles whose rank error is at most
+    n / accuracy, which bracket each needed rank. Pass 2 counts the values
+    below each bracket and returns the distinct values inside it with their
+    counts (about 2n / accuracy of them); the exact order statistics are then
+    read off on the driver. A bracket that misses is widened to the full range.
+    """
+    from wayfarer.session import materialize
+    x = F.col(col).cast("double")
+    clean = materialize(df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x")))
+    n = clean.count()
+    if n == 0:
+        return [None for _ in fractions]
+    margin = n / accuracy + 2
+    ranks = []
+    for f in fractions:
+        pos = (n - 1) * f
+        ranks.append((pos, int(math.floor(pos)), int(math.ceil(pos))))
+    probes = []
+    for _, lo, hi in ranks:
+        probes += [max(0.0, (lo - margin) / n), min(1.0, (hi + 1 + margin) / n)]
+    edges = clean.agg(F.percentile_approx("x", probes, accuracy).alias("q"),
+                      F.min("x").alias("mn"), F.max("x").alias("mx")).first()
+    brackets = [(edges["q"][2 * i], edges["q"][2 * i + 1]) for i in range(len(ranks))]
+    stats = clean.agg(*[F.struct(F.count_if(F.col("x") < a).alias("below"),
+                                 F.count_if(F.col("x").between(a, b)).alias("inside"))
+                        for a, b in brackets]).first()
+    below = []
+    for i, (_, lo, hi) in enumerate(ranks):
+        count_below, inside = stats[i]["below"], stats[i]["inside"]
+        if count_below <= lo and count_below + inside > hi:
+            below.append(count_below)
+        else:
+            brackets[i] = (edges["mn"], edges["mx"])
+            below.append(0)
+    cond = F.lit(False)
+    for a, b in brackets:
+        cond = cond | F.col("x").between(a, b)
+    values = clean.where(cond).groupBy("x").count().orderBy("x").collect()
+    out = []
+    for (pos, lo, hi), (a, b), seen in zip(ranks, brackets, below):
+        v_lo = v_hi = None
+        for row in values:
+            if row["x"] < a or row["x"] > b:
+                continue
+            seen += row["count"]
+            if v_lo is None and seen > lo:
+                v_lo = row["x"]
+            if seen > hi:
+                v_hi = row["x"]
+                break
+        out.append(v_lo + (v_hi - v_lo) * (pos - lo))
+    return out
+
+
 def percentiles(df: DataFrame, cols: list[str], ps: list[int]) -> DataFrame:
     """(column_name, p, value): linearly interpolated percentiles, p in percent."""
-    fr = [p / 100.0 for p in ps]
-    structs = []
+    rows = []
     for c in cols:
-        q = F.percentile(F.col(c).cast("double"), fr)
-        for i, p in enumerate(ps):
-            structs.append(F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"),
-                                    q[i].alias("value")))
-    return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
+        values = exact_percentiles(df, c, [p / 100.0 for p in ps])
+        rows += [(c, int(p), v) for p, v in zip(ps, values)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, p int, value double")
 
 
 def approx_percentiles(df: DataFrame, col: str, ps: list[int], accuracy: int = 10000

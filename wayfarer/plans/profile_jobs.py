@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wayfarer.operators import accounts as acc
 from wayfarer.operators import profile
 from wayfarer.plans.account_jobs import _ENRICHED_SQL, enriched_accounts
+from wayfarer.session import materialize
 from wayfarer.sources import tables
 
 PROFILED_TABLES = ("web_sessions", "train_accounts", "test_accounts")
@@ -47,8 +48,9 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.percentiles(enriched_accounts(spark, data_dir), ["duration", "avg_duration"],
-                               [50, 51, 75])
+    cols = ["duration", "avg_duration"]
+    enriched = materialize(enriched_accounts(spark, data_dir).select(*cols))
+    return profile.percentiles(enriched, cols, [50, 51, 75])
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
