@@ -114,6 +114,17 @@ def untyped_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                               (F.col("rows") / F.col("_all")).alias("share")))
 
 
+def activity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged actions per weekday (Monday 0) and hour of day, with their share of all actions."""
+    from pyspark.sql import Window
+    rows = clean.drop_null_users(tables.sessions(spark, data_dir)).where(
+        F.col("logged_at").isNotNull())
+    per = rows.groupBy(F.weekday("logged_at").alias("weekday"),
+                       F.hour("logged_at").alias("hour")).agg(F.count(F.lit(1)).alias("actions"))
+    return per.select("weekday", "hour", "actions",
+                      (F.col("actions") / F.sum("actions").over(Window.partitionBy())).alias("share"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named as the raw tables.
 
 FILL_CONSTANTS_SQL = """
@@ -295,3 +306,9 @@ SELECT action, count(*) FILTER (WHERE action_type IS NULL) AS "rows",
 FROM web_sessions WHERE user_id IS NOT NULL AND action IS NOT NULL
 GROUP BY action HAVING count(*) FILTER (WHERE action_type IS NULL) > 0
 """
+
+ACTIVITY_BY_HOUR_SQL = """
+SELECT (isodow(logged_at) - 1)::INT AS weekday, hour(logged_at)::INT AS hour, count(*) AS actions,
+       count(*) / sum(count(*)) OVER () AS share
+FROM web_sessions WHERE user_id IS NOT NULL AND logged_at IS NOT NULL GROUP BY 1, 2
+"""

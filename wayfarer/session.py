@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,15 +72,6 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/tables/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local helpers can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
