@@ -150,3 +150,10 @@ def test_exact_percentiles_with_coarse_sketch(spark):
     fractions = [0.0, 0.01, 0.25, 0.5, 0.51, 0.75, 0.99, 1.0]
     got = profile.exact_percentiles(df, "x", fractions, accuracy=50)
     assert got == pytest.approx(list(np.percentile(vals, [f * 100 for f in fractions])))
+
+
+def test_booking_part_fills_without_any_date(spark):
+    df = spark.createDataFrame([(0, None), (1, None)], "i int, date_first_booking date")
+    out = acc.fill_booking_parts(df).collect()
+    assert all(r["year_first_booking"] is None and r["month_first_booking"] is None for r in out)
+    assert all(r["weekday_first_booking"] == 0 for r in out)
