@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.llm.decontamination import remove_leaks
+from wayfarer.llm.jaccard_join import without_near_duplicates
 from wayfarer.llm.mixing import mix_documents
 from wayfarer.llm.token_files import token_checksums, write_token_files
+from wayfarer.llm.toxicity import without_toxic
 from wayfarer.llm.units import tokenizer_file
 from wayfarer.session import new_table_path
 
 
+def clean_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return without_toxic(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return without_near_duplicates(docs)
+
+
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return remove_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
@@ -26,6 +36,8 @@ def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 STAGES = [
+    ("toxicity", clean_language),
+    ("near duplicates", one_of_each_group),
     ("decontaminate", without_benchmark_passages),
     ("mix", mixed_sources),
     ("token files", token_files),
