@@ -63,7 +63,7 @@ def submission_rows(spark: SparkSession, data_dir: str, run: int | None = None,
     """(id, rank, country) for one stored run (default the latest) over test accounts."""
     scores = _scores(spark, data_dir)
     if run is None:
-        run = scores.agg(F.max("run_id")).first()[0]
+        run = tables.prediction_scores(spark, data_dir).agg(F.max("run_id")).first()[0]
     chosen = scores.where(F.col("run_id") == F.lit(run))
     test_ids = tables.test_accounts(spark, data_dir).select(F.col("id").alias("_id"))
     chosen = chosen.join(test_ids, chosen["id"] == test_ids["_id"], "left_semi")

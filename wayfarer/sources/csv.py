@@ -17,9 +17,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
 def write_submission_csv(rows: DataFrame, path: str) -> str:
     """Write (id, rank, country) rows as id,country CSV, each id's rows together, best first.
 
-    All k rows of an id come from one scored row, so they already share a
-    partition; a sort within partitions orders them without a shuffle.
+    A table that was written and read again may be split between the rows of an
+    id, so they are brought together first.
     """
-    (rows.sortWithinPartitions("id", "rank").select("id", "country")
+    (rows.repartition("id").sortWithinPartitions("id", "rank").select("id", "country")
          .write.mode("overwrite").option("header", True).csv(path))
     return path

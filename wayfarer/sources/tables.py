@@ -93,11 +93,8 @@ def test_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored model scores, one row per (run_id, id).
-
-    Rows equal in (run_id, id) are copies of one score, so one is kept.
-    """
-    return read_table(spark, data_dir, "prediction_scores").dropDuplicates(["run_id", "id"])
+    """Stored model scores; the table holds one row per (run_id, id)."""
+    return read_table(spark, data_dir, "prediction_scores")
 
 
 def stack_accounts(train: DataFrame, test: DataFrame) -> DataFrame:
