@@ -23,6 +23,7 @@ FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x1656
 # Most frequent shingles that every task knows. They only order the shingles of a set, so their
 # number changes the speed and never a result.
 FREQUENT = 200_000
+BITMAP = 1 << 24
 
 
 class WordHashes(dict):
@@ -58,16 +59,26 @@ def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key and size of each row's set, and as rows without id the shingles frequent in a slice."""
+    """Key and size of each row's set, and as rows without id the shingles that many sets share."""
+    names, seen, kind = ["id", "key", "n", "frequent"], [], None
+
+    def frequent() -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(seen), return_counts=True)
+        found, counts = found[counts > 2], counts[counts > 2]
+        return pa.RecordBatch.from_arrays([pa.nulls(len(found), kind), pa.array(found.view(np.int64)),
+                                           pa.array(counts), pa.array([True] * len(found), pa.bool_())], names)
+
     for batch, sets in sets_of(batches):
-        names = ["id", "key", "n", "frequent"]
+        kind = batch.column("id").type
         keys = pa.array([set_key(s) for s in sets], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("id"), keys, pa.array([*map(len, sets)], pa.int64()),
                                           pa.array([False] * len(sets))], names)
-        found, counts = np.unique(np.concatenate(sets), return_counts=True)
-        found, counts = found[counts > 2], counts[counts > 2]
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(found), batch.column("id").type), pa.array(found.view(np.int64)),
-                                          pa.array(counts), pa.array([True] * len(found))], names)
+        seen += sets
+        if sum(map(len, seen)) > 8_000_000:
+            yield frequent()
+            seen = []
+    if seen:
+        yield frequent()
 
 
 def rest(n: Column) -> Column:
@@ -90,8 +101,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     is looked up by binary search in the partner's set, which gives the exact overlap.
 
     Equal sets are one entry from the start. Large groups of near copies would meet in all pairs,
-    so each set is first compared with one leader that it meets most often; afterwards only
-    pairs from different groups are counted and compared. No link between groups is lost.
+    so each set first joins the cluster of the leader that it meets most often. The sets of a
+    cluster are compared in blocks that give only the links that hold each group together; pairs
+    of sets are formed only between clusters. So no link between groups is lost.
 
     Returns id, n_shingles and component_id: the smallest id of the group. A null or blank text
     has no shingles and is a group of its own, whose component_id is its id. Null ids are
@@ -106,28 +118,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = summaries.where("not frequent").select("id", "key", "n")
     lists = _shared_lists(spark, texts, summaries)
 
-    # First each set and the leader it meets most often, then all pairs across groups.
+    # The leader of a list is its set with the longest other lists: the original among its copies.
     by_shingle = Window.partitionBy("shingle")
-    leader = F.min(F.struct(F.xxhash64("key").alias("order"), "key", "n")).over(by_shingle)
-    met = lists.withColumn("leader", leader).select(
-        F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader.key").alias("b"), F.col("leader.n").alias("n_b"))
-    best = _frequent_pairs(met.where("a <> b")).groupBy("a").agg(F.max_by("b", "count").alias("b"))
-    led = materialize(_verified(texts, best))
-    groups = connected_components(led)
-
-    grouped = lists.join(groups, lists["key"] == groups["node"], "left").select(
-        "shingle", F.coalesce("component", "key").alias("group"), F.struct("key", "n").alias("set"))
-    parts = grouped.groupBy("shingle", "group").agg(F.collect_list("set").alias("sets"))
-    mixed = parts.withColumn("groups", F.count("*").over(by_shingle)).where("groups > 1").drop("groups")
+    sized = lists.withColumn("length", F.count("*").over(by_shingle))
+    weight = sized.groupBy("key").agg((F.sum("length") / F.first("n")).alias("weight"))
+    weighed = lists.join(weight, "key").withColumn("leader", F.max(F.struct("weight", "key")).over(by_shingle)["key"])
+    met = weighed.withColumn("leader_n", F.max(F.struct("weight", "key", "n")).over(by_shingle)["n"]).where("key <> leader")
+    chosen = _frequent_pairs(met.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader").alias("b"),
+                                        F.col("leader_n").alias("n_b"))).groupBy("a").agg(
+        F.max_by("b", F.struct("count", "b")).alias("b"))
+    leaders = chosen.select(F.col("b").alias("key")).distinct()
+    followers = chosen.select(F.col("a").alias("key"), F.col("b").alias("cluster")).join(leaders, "key", "left_anti")
+    clusters = materialize(followers.unionByName(leaders.withColumn("cluster", F.col("key"))))
+
+    # What is left are pairs from different clusters.
+    placed = lists.join(clusters, "key", "left").withColumn("cluster", F.coalesce("cluster", "key"))
+    parts = placed.groupBy("shingle", "cluster").agg(F.collect_list(F.struct("key", "n")).alias("sets"))
+    mixed = parts.withColumn("clusters", F.count("*").over(by_shingle)).where("clusters > 1").drop("clusters")
     left, right = mixed.alias("l"), mixed.alias("r")
-    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.group") < F.col("r.group")))
+    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.cluster") < F.col("r.cluster")))
     pairs = pairs.select(F.explode("l.sets").alias("x"), F.col("r.sets").alias("others")).select(
         "x", F.explode(F.filter("others", lambda y: (F.least(y["n"], F.col("x.n")) * 100 >= F.greatest(
             y["n"], F.col("x.n")) * PERCENT))).alias("y"))
     crossing = _frequent_pairs(pairs.select(F.col("x.key").alias("a"), F.col("x.n").alias("n_a"),
                                             F.col("y.key").alias("b"), F.col("y.n").alias("n_b")))
-    links = led.unionByName(_verified(texts, crossing.select("a", "b")))
-    groups = connected_components(links)
+    crossing = materialize(crossing.select("a", "b"))
+    sets = _sets_by_key(texts, clusters.select("key").union(crossing.select("a")).union(crossing.select("b")).distinct())
+    sizes = rows.select("key", "n").distinct()
+    groups = connected_components(_cluster_links(sets, clusters.join(sizes, "key")).unionByName(_verified(sets, crossing)))
 
     named = rows.join(groups, rows["key"] == groups["node"], "left").select(
         "id", "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("group"))
@@ -200,17 +218,80 @@ def _shared_lists(spark: SparkSession, texts: DataFrame, summaries: DataFrame) -
     return spark.read.parquet(path)
 
 
-def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar enough, compared in full."""
-    pairs = materialize(pairs.select("a", "b"))
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+def _sets_by_key(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Key and shingles of every wanted set, as a table.
+
+    A bitmap of fixed size leaves out most other sets before they are shuffled; the few that it
+    lets through find no partner later.
+    """
+    bit = F.col("key").bitwiseAND(BITMAP - 1)
+    bits = np.zeros(BITMAP // 64, np.int64)
+    for r in wanted.groupBy(F.shiftright(bit, 6).alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).collect():
+        bits[r.at] = r.bits
+    shared = texts.sparkSession.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in sets_of(batches):
-            found = {set_key(s): s.tobytes() for s in found if len(s)}
-            yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())],
-                                             ["key", "shingles"])
+            found = {set_key(s): s for s in found if len(s)}
+            found = {k: s for k, s in found.items() if shared.value[k & (BITMAP - 1)]}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*found], pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
+                ["key", "shingles"])
 
+    path = new_table_path(texts.sparkSession, "compared_sets")
+    texts.mapInArrow(sets, "key long, shingles binary").dropDuplicates(["key"]).write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
+def block_links(keys: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that hold together each group of similar sets: every set and the smallest key of its group."""
+    found, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row, sizes = np.repeat(np.arange(len(sets)), [*map(len, sets)]), np.array([*map(len, sets)])
+    shared = np.flatnonzero(np.bincount(column) > 1)
+    place = np.full(len(found), -1)
+    place[shared] = np.arange(len(shared))
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(shared), 4096):
+        part = (place[column] >= start) & (place[column] < start + 4096)
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[row[part], place[column[part]] - start] = 1
+        overlap += has @ has.T
+    similar = 100 * overlap >= PERCENT * (sizes[:, None] + sizes - overlap)
+    np.fill_diagonal(similar, True)
+    label, before = np.array(keys), None
+    while before is None or (label != before).any():
+        before, label = label, np.where(similar, label, np.iinfo(np.int64).max).min(axis=1)
+    return [(k, int(g)) for k, g in zip(keys, label) if k != g]
+
+
+def _cluster_links(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) inside each cluster. A large cluster is dealt to blocks, and each two blocks meet in a task."""
+    blocks = members.groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("n").alias("total")).where("sets > 1").select(
+        "cluster", F.ceil(F.greatest(F.col("sets") / 256, F.col("total") / 1_000_000)).cast("int").alias("blocks"))
+    placed = members.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    met = sets.join(materialize(placed.select("key", "cluster", "own", "blocks")), "key").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, keys, sets, links = None, [], [], []
+        for batch in batches:
+            for *now, key, shingles in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)):
+                if now != block:
+                    links += block_links(keys, sets) if len(keys) > 1 else []
+                    block, keys, sets = now, [], []
+                keys.append(key)
+                sets.append(np.frombuffer(shingles, np.uint64))
+        links += block_links(keys, sets) if len(keys) > 1 else []
+        a, b = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return met.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(compare, "a long, b long")
+
+
+def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets are similar enough, compared in full."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -221,12 +302,9 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                 similar.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    found = texts.mapInArrow(sets, "key long, shingles binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    path = new_table_path(texts.sparkSession, "compared_sets")
-    found.write.parquet(path)
-    found = texts.sparkSession.read.parquet(path)
-    x, y = (found.select(F.col("key").alias(a), F.col("shingles").alias(s)) for a, s in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    x, y = (sets.select(F.col("key").alias(a), F.col("shingles").alias(s)) for a, s in (("a", "x"), ("b", "y")))
+    return materialize(pairs.select("a", "b")).join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
+        compare, "a long, b long")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm.units import hash_sample
+
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in (
     "script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "button")}
@@ -195,12 +197,12 @@ def disguise(nodes: list[Node], random: np.random.Generator) -> None:
             n.kinds = {int(random.integers(1, len(KINDS)))} if random.random() < 0.85 else set()
 
 
-def train(pages: DataFrame, html_col: str = "html", most: int = 600) -> BoostedTrees:
-    """Learn from up to ``most`` pages, picked by a hash, whose markup names its parts.
+def train(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", most: int = 600) -> BoostedTrees:
+    """Learn from about ``most`` pages, picked by a hash of their id, whose markup names its parts.
 
     Such pages label their own nodes. Each is used as it is and with its marks changed.
     """
-    rows = pages.where(F.col(html_col).isNotNull()).select(html_col).orderBy(F.xxhash64(html_col)).limit(most)
+    rows = hash_sample(pages.where(F.col(html_col).isNotNull()), id_col, most).select(html_col)
 
     def nodes_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.units import slices
+from wayfarer.llm.units import hash_sample, slices
 from wayfarer.session import materialize
 
 # Letters that a sign often stands for.
@@ -26,6 +27,7 @@ DISGUISED = re.compile(r"[^\W\d_].*[\d\W_].*[^\W\d_]|[\d@$!|+(€¡].*[^\W\d_]{2
 # Single characters in a row: a word written with blanks between its letters.
 SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 GRAMS = (4, 5, 6)
+NONE: frozenset[str] = frozenset()
 
 
 def letter_counts(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -86,18 +88,19 @@ class Decoder:
 class Words(dict):
     """For each word the features it has, once restored."""
 
-    def __init__(self, decoder: Decoder, features: frozenset[str] | None):
-        self.decoder, self.features = decoder, features
+    def __init__(self, decoder: Decoder, features: frozenset[str] | None, limit: int = 1_000_000):
+        self.decoder, self.features, self.limit = decoder, features, limit
 
     def __missing__(self, word: str) -> frozenset[str]:
-        if len(self) > 1_000_000:
+        if len(self) > self.limit:
             self.clear()
         plain = word.strip(".,;:!?\"'()|*#%&$ ")
         if DISGUISED.search(plain):
             plain = self.decoder(plain)
         grams = {plain[i:i + k] for k in GRAMS for i in range(len(plain) - k + 1)}
         grams.add(f"={plain}")  # the word as a whole
-        self[word] = found = frozenset(grams if self.features is None else grams & self.features)
+        found = grams if self.features is None else grams & self.features
+        self[word] = found = frozenset(found) if found else NONE
         return found
 
     def of(self, text: str) -> list[frozenset[str]]:
@@ -144,8 +147,8 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          most: int = 20_000) -> ToxicityModel:
-    """Learn from up to ``most`` labelled rows, picked by a hash of their text.
+          id_col: str = "doc_id", most: int = 8_000) -> ToxicityModel:
+    """Learn from about ``most`` labelled rows, picked by a hash of their id.
 
     Letter statistics come from all ``docs``. Labelled texts are restored, and letter groups that
     occur in toxic texts far beyond chance, and mostly there, become features. Near copies count
@@ -155,17 +158,26 @@ def train(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_co
     counts = letter_counts(docs, text_col)
     sign = F.pandas_udf(lambda t, seed=1: t.map(lambda x: _signature(x, seed)), "long")
     other = F.pandas_udf(lambda t, seed=2: t.map(lambda x: _signature(x, seed)), "long")
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
+    rows = hash_sample(labelled.where(F.col(label_col).isNotNull()), id_col, most).select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), (F.col(label_col) == 1).cast("int").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("text")).limit(most).repartition(32, "text")
-    sample = materialize(sample.withColumn("s1", sign("text")).withColumn("s2", other("text")))
+    sample = materialize(rows.withColumn("s1", sign("text")).withColumn("s2", other("text")))
     sample = materialize(sample.dropDuplicates(["s1"]).dropDuplicates(["s2"]).drop("s1", "s2"))
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Words(Decoder(counts), None)
+        words, seen, toxic = Words(Decoder(counts), None, 50_000), Counter(), Counter()
+
+        def flush() -> pd.DataFrame:
+            return pd.DataFrame({"gram": [*seen], "t": [toxic[g] for g in seen], "n": [*seen.values()]})
+
         for frame in batches:
-            found = [(g, y) for t, y in zip(frame["text"], frame["toxic"]) for g in frozenset().union(*words.of(t))]
-            yield pd.DataFrame(found, columns=["gram", "toxic"]).groupby("gram")["toxic"].agg(t="sum", n="size").reset_index()
+            for text, label in zip(frame["text"], frame["toxic"]):
+                found = set().union(*words.of(text))
+                seen.update(found)
+                toxic.update(found if label else ())
+                if len(seen) > 300_000:
+                    yield flush()
+                    seen, toxic = Counter(), Counter()
+        yield flush()
 
     size, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (toxic + 0.5) / (size + 1)
@@ -194,7 +206,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -
     """Train on the labelled documents that are not held out."""
     labels = labels.select(F.col("doc_id").alias("_labelled"), F.col("toxic").alias("_toxic"))
     known = docs.join(labels, docs[id_col] == F.col("_labelled")).where(~held_out(docs[id_col], 5))
-    return train(docs, known.select(docs["text"], F.col("_toxic").alias("toxic")))
+    return train(docs, known.select(docs[id_col].alias("doc_id"), docs["text"], F.col("_toxic").alias("toxic")))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

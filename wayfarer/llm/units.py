@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # White space is the six ASCII characters; everything else belongs to a word.
 WHITE = r"[\x20\x09-\x0D]+"
@@ -39,6 +41,12 @@ def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             yield batch.slice(start, end - start)
 
 
+def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows, or all if there are no more, picked by a hash of ``key``."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(11)), F.lit(1_000_000)) < round(share * 1_000_000))
+
+
 class Fresh(dict):
     """Numbers each key at its first lookup and notes it in ``new``."""
 
