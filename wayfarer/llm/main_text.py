@@ -236,33 +236,32 @@ def choose(nodes: list[Node], score: np.ndarray) -> np.ndarray:
 
     Each element is dropped or kept with all it holds, or it leaves the choice to its children,
     whichever gives the highest sum of scores, weighted by their text. A part marked as page
-    furniture can only be dropped.
+    furniture is always dropped, and one marked as content is kept whole if any of it is.
     """
     index = {id(n): i for i, n in enumerate(nodes)}
     own = np.array([score[i] * len(n.text.strip()) if not n.tag else 0.0 for i, n in enumerate(nodes)])
     total, best = own.copy(), np.where(own > 0, own, 0.0)
     size = np.array([float(len(n.text.strip())) for n in nodes])
     furniture = np.array([bool(n.kinds - {0}) and 0 not in n.kinds for n in nodes])
+    whole = np.array([not n.tag for n in nodes])
     for i in range(len(nodes) - 1, 0, -1):
         n = nodes[i]
+        if furniture[i]:
+            continue
         if n.tag:
             together = total[i] + score[i] * size[i]
-            best[i] = 0.0 if furniture[i] else max(best[i], together, 0.0)
+            whole[i] = together >= best[i] or 0 in n.kinds and best[i] > 0
+            best[i] = max(best[i], together)
         up = index[id(n.parent)]
-        total[up] += -1e9 if furniture[i] else total[i]
+        total[up] += total[i]
         size[up] += size[i]
-        best[up] += best[i]
+        best[up] += max(best[i], 0.0)
     kept = np.zeros(len(nodes), bool)
-    state = np.zeros(len(nodes), int)  # 0: undecided, 1: kept, -1: dropped
+    dropped = furniture.copy()
     for i, n in enumerate(nodes[1:], 1):
-        above = state[index[id(n.parent)]]
-        if above:
-            state[i] = above
-        elif furniture[i] or best[i] <= 0:
-            state[i] = -1
-        elif not n.tag or total[i] + score[i] * size[i] >= best[i] - 1e-9:
-            state[i] = 1
-        kept[i] = state[i] > 0
+        up = index[id(n.parent)]
+        dropped[i] |= dropped[up] or not kept[up] and best[i] <= 0
+        kept[i] = not dropped[i] and (kept[up] or whole[i])
     return kept
 
 
