@@ -19,14 +19,21 @@ from wayfarer.session import new_table_path
 # White space that the tokenizer may join with the white space around it.
 ANY_WHITE = re.compile("[\\s᠎​⁠﻿]")
 
+# How a byte-level vocabulary writes a blank and a line feed.
+BLANKS = "\u0120\u010a"
+# Stands for a word whose text has to be encoded as a whole.
+WHOLE = np.array([-1], np.int32)
+
 
 def split_units(text: str) -> list[str]:
     """The words of a text; a line feed stays in front of its word and blanks are left out.
 
     No token spans the end of a word and the white space after it, so words can be encoded one
-    by one. The first word of a text has no blank in front, which a null character marks.
+    by one. The first word of a text is marked by the blank that it does not have there.
     """
-    return ("\0" + text.replace("\n", " \n")).split(" ")
+    units = text.replace("\n", " \n").split(" ")
+    units[0] = " " + units[0]
+    return units
 
 
 # How the files are laid out. Ids use the dictionary encoding while a column chunk's dictionary
@@ -47,12 +54,26 @@ def encoder(model: bytes) -> Callable[[list[str]], list[np.ndarray]]:
     def ids(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(units: list[str]) -> list[list[int]]:
+    # Tokens that begin with white space, by id.
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token[0] in BLANKS]] = True
+
+    def learn(units: list[str]) -> list[np.ndarray]:
         # Where white space meets white space a word cannot be encoded alone: -1 marks those.
-        odd = [not u or bool(ANY_WHITE.search(u[1:])) or u in ("\n", "\0") or ANY_WHITE.match(u) and u[0] != "\n"
+        odd = [u in ("", " ", "\n") or bool(ANY_WHITE.search(u[1:])) or ANY_WHITE.match(u) and u[0] not in " \n"
                for u in units]
-        found = ids([u[1:] if u[:1] == "\0" else u if u[:1] == "\n" else " " + u for u in units])
-        return [[-1] if o else x for o, x in zip(odd, found)]
+        plain = ["\n" + u[1:] if u[:1] == " " else u if u[:1] == "\n" else " " + u for u, o in zip(units, odd) if not o]
+        # Many words are encoded in one call and told apart by the white space in front of each.
+        groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
+        found = []
+        for group, x in zip(groups, ids(["".join(g) for g in groups])):
+            x = np.array(x, np.int32)
+            at = np.flatnonzero(opens[x]).tolist()
+            found += [x[a:b] for a, b in zip(at, [*at[1:], len(x)])] if len(at) == len(group) else [WHOLE] * len(group)
+        rest = iter(found)
+        words = [WHOLE if o else next(rest) for o in odd]
+        # The line feed before the first word of a text was only put there for this.
+        return [x[1:] if u[:1] == " " and x is not WHOLE else x for u, x in zip(units, words)]
 
     codes = Codes(learn)
 
