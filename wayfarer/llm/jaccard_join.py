@@ -101,7 +101,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     is looked up by binary search in the partner's set, which gives the exact overlap.
 
     Equal sets are one entry from the start. Large groups of near copies would meet in all pairs,
-    so each set first joins the cluster of the leader that it meets most often. The sets of a
+    so each set first joins the cluster of the leader that it meets most often, even if the two
+    meet too rarely to be linked. The sets of a
     cluster are compared in blocks that give only the links that hold each group together; pairs
     of sets are formed only between clusters. So no link between groups is lost.
 
@@ -124,12 +125,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weight = sized.groupBy("key").agg((F.sum("length") / F.first("n")).alias("weight"))
     weighed = lists.join(weight, "key").withColumn("leader", F.max(F.struct("weight", "key")).over(by_shingle)["key"])
     met = weighed.withColumn("leader_n", F.max(F.struct("weight", "key", "n")).over(by_shingle)["n"]).where("key <> leader")
-    chosen = _frequent_pairs(met.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader").alias("b"),
-                                        F.col("leader_n").alias("n_b"))).groupBy("a").agg(
-        F.max_by("b", F.struct("count", "b")).alias("b"))
-    leaders = chosen.select(F.col("b").alias("key")).distinct()
-    followers = chosen.select(F.col("a").alias("key"), F.col("b").alias("cluster")).join(leaders, "key", "left_anti")
-    clusters = materialize(followers.unionByName(leaders.withColumn("cluster", F.col("key"))))
+    clusters = _clusters(_frequent_pairs(met.select(
+        F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader").alias("b"), F.col("leader_n").alias("n_b")), 4))
 
     # What is left are pairs from different clusters.
     placed = lists.join(clusters, "key", "left").withColumn("cluster", F.coalesce("cluster", "key"))
@@ -155,11 +152,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("component_id"), "key")
 
 
-def _frequent_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs that meet often enough in the merged lists to reach the required overlap."""
+def _frequent_pairs(pairs: DataFrame, parts: int = 1) -> DataFrame:
+    """Pairs that meet often enough in the merged lists to reach the required overlap.
+
+    With ``parts``, that share of the needed meetings is enough.
+    """
     counted = pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("count"))
     return counted.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT) & (
-        F.col("count") >= required(F.col("n_a"), F.col("n_b")) - rest(F.greatest("n_a", "n_b"))))
+        F.col("count") * parts >= required(F.col("n_a"), F.col("n_b")) - rest(F.greatest("n_a", "n_b"))))
+
+
+def _clusters(met: DataFrame) -> DataFrame:
+    """Key and cluster of each set that follows a leader or is one.
+
+    Near copies of near copies follow different leaders, which in turn follow the original, so
+    each set moves up to the leader of its leader a few times. Clusters only decide where two
+    sets are compared: any choice of them gives the same links.
+    """
+    chosen = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("cluster")).withColumnRenamed("a", "key")
+    chosen = materialize(chosen)
+    top = chosen.select(F.col("cluster").alias("key")).distinct().join(chosen.select("key"), "key", "left_anti")
+    clusters = chosen.unionByName(top.withColumn("cluster", F.col("key")))
+    for _ in range(4):
+        above = clusters.select(F.col("key").alias("cluster"), F.col("cluster").alias("above"))
+        clusters = materialize(clusters.join(above, "cluster").select("key", F.col("above").alias("cluster")))
+    return clusters
 
 
 def _shared_lists(spark: SparkSession, texts: DataFrame, summaries: DataFrame) -> DataFrame:
