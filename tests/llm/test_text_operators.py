@@ -52,7 +52,8 @@ def test_mix_reaches_its_targets(docs):
 
 def test_token_files_equal_the_library(spark, docs, tmp_path):
     from tokenizers import Tokenizer
-    texts = ["Hello  world\n\n next", None, "", "a <|endoftext|> b", " lead", "trail ", "é  x y", "one two " * 3000]
+    texts = ["Hello  world\n\n next", None, "", "a <|endoftext|> b", " lead", "trail ", "é  x y", "one two " * 3000,
+             "null \0word", "\0first", "line\nfeed"]
     model = units.tokenizer_file(None, "byte_bpe_50k.json")
     path = token_files.write_token_files(docs(texts), str(tmp_path / "t"), model)
     found, start = by_id(token_files.token_checksums(spark, path)), 0
