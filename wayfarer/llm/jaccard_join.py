@@ -24,6 +24,8 @@ FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x1656
 # number changes the speed and never a result.
 FREQUENT = 200_000
 BITMAP = 1 << 24
+# A list with more sets would give many pairs, so its sets are put into one cluster instead.
+LONG = 64
 
 
 class WordHashes(dict):
@@ -86,6 +88,15 @@ def rest(n: Column) -> Column:
     return F.ceil(n * PERCENT / 100) - 1
 
 
+def early(n: int) -> int:
+    """Indexed shingles of a set of ``n`` that find partners as large as it or larger.
+
+    Three quarters of them; more than a ninth of the set, since such partners share the rest.
+    """
+    indexed = n - -(-n * PERCENT // 100) + 1
+    return max(indexed - indexed // 4, n * (100 - PERCENT) // (100 + PERCENT) + 1)
+
+
 def required(n: Column, m: Column) -> Column:
     """Shingles that two sets of these sizes must share."""
     return F.ceil((n + m) * PERCENT / (100 + PERCENT))
@@ -102,9 +113,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets are one entry from the start. Large groups of near copies would meet in all pairs,
     so each set first joins the cluster of the leader that it meets most often, even if the two
-    meet too rarely to be linked. The sets of a
-    cluster are compared in blocks that give only the links that hold each group together; pairs
-    of sets are formed only between clusters. So no link between groups is lost.
+    meet too rarely to be linked or only in one long list. The sets of a cluster are compared in
+    blocks that give only the links that hold each group together; pairs of sets are formed only between clusters. So no
+    link between groups is lost. What a set shares with a leader that it hardly meets stands late
+    among its indexed shingles, so between clusters only the early ones of the smaller set count.
 
     Returns id, n_shingles and component_id: the smallest id of the group. A null or blank text
     has no shingles and is a group of its own, whose component_id is its id. Null ids are
@@ -123,24 +135,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by_shingle = Window.partitionBy("shingle")
     sized = lists.withColumn("length", F.count("*").over(by_shingle))
     weight = sized.groupBy("key").agg((F.sum("length") / F.first("n")).alias("weight"))
-    weighed = lists.join(weight, "key").withColumn("leader", F.max(F.struct("weight", "key")).over(by_shingle)["key"])
+    weighed = sized.join(weight, "key").withColumn("leader", F.max(F.struct("weight", "key")).over(by_shingle)["key"])
     met = weighed.withColumn("leader_n", F.max(F.struct("weight", "key", "n")).over(by_shingle)["n"]).where("key <> leader")
     clusters = _clusters(_frequent_pairs(met.select(
-        F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader").alias("b"), F.col("leader_n").alias("n_b")), 4))
+        F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("leader").alias("b"), F.col("leader_n").alias("n_b"),
+        "length"), parts=4, long_lists=True))
 
-    # What is left are pairs from different clusters.
+    # What is left are pairs from different clusters, found in the early part of the smaller set.
     placed = lists.join(clusters, "key", "left").withColumn("cluster", F.coalesce("cluster", "key"))
-    parts = placed.groupBy("shingle", "cluster").agg(F.collect_list(F.struct("key", "n")).alias("sets"))
+    parts = placed.groupBy("shingle", "cluster").agg(F.collect_list(F.struct("n", "key", "early")).alias("sets"))
     mixed = parts.withColumn("clusters", F.count("*").over(by_shingle)).where("clusters > 1").drop("clusters")
     left, right = mixed.alias("l"), mixed.alias("r")
-    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.cluster") < F.col("r.cluster")))
-    pairs = pairs.select(F.explode("l.sets").alias("x"), F.col("r.sets").alias("others")).select(
-        "x", F.explode(F.filter("others", lambda y: (F.least(y["n"], F.col("x.n")) * 100 >= F.greatest(
-            y["n"], F.col("x.n")) * PERCENT))).alias("y"))
+    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.cluster") != F.col("r.cluster")))
+    pairs = pairs.select(F.explode(F.filter("l.sets", lambda x: x["early"])).alias("x"),
+                         F.col("r.sets").alias("others"))
+    pairs = pairs.select("x", F.explode(F.filter("others", lambda y: (F.col("x.n") * 100 >= y["n"] * PERCENT) & (
+        F.struct(F.col("x.n"), F.col("x.key")) < F.struct(y["n"], y["key"])))).alias("y"))
     crossing = _frequent_pairs(pairs.select(F.col("x.key").alias("a"), F.col("x.n").alias("n_a"),
-                                            F.col("y.key").alias("b"), F.col("y.n").alias("n_b")))
+                                            F.col("y.key").alias("b"), F.col("y.n").alias("n_b")), early=True)
     crossing = materialize(crossing.select("a", "b"))
-    sets = _sets_by_key(texts, clusters.select("key").union(crossing.select("a")).union(crossing.select("b")).distinct())
+    wanted = clusters.select("key").union(crossing.select(F.explode(F.array("a", "b"))))
+    sets = _sets_by_key(texts, rows, wanted)
     sizes = rows.select("key", "n").distinct()
     groups = connected_components(_cluster_links(sets, clusters.join(sizes, "key")).unionByName(_verified(sets, crossing)))
 
@@ -152,14 +167,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("component_id"), "key")
 
 
-def _frequent_pairs(pairs: DataFrame, parts: int = 1) -> DataFrame:
+def _frequent_pairs(pairs: DataFrame, parts: int = 1, early: bool = False, long_lists: bool = False) -> DataFrame:
     """Pairs that meet often enough in the merged lists to reach the required overlap.
 
-    With ``parts``, that share of the needed meetings is enough.
+    With ``parts``, that share of the needed meetings is enough. With ``early``, only meetings in
+    the early shingles of the smaller set, a, were counted. With ``long_lists``, one meeting in a
+    list of more than LONG sets is enough too.
     """
-    counted = pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("count"))
+    longest = F.max("length") if long_lists else F.lit(0)
+    counted = pairs.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("count"), longest.alias("longest"))
+    unseen = rest(F.greatest("n_a", "n_b"))
+    if early:
+        indexed = F.col("n_a") - rest(F.col("n_a"))
+        least = F.floor(F.col("n_a") * (100 - PERCENT) / (100 + PERCENT)) + 1
+        first = F.greatest(indexed - F.floor(indexed / 4), least)
+        unseen = F.greatest(unseen, F.col("n_a") - first)
     return counted.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT) & (
-        F.col("count") * parts >= required(F.col("n_a"), F.col("n_b")) - rest(F.greatest("n_a", "n_b"))))
+        (F.col("count") * parts >= required(F.col("n_a"), F.col("n_b")) - unseen) | (F.col("longest") > LONG)))
 
 
 def _clusters(met: DataFrame) -> DataFrame:
@@ -180,7 +204,7 @@ def _clusters(met: DataFrame) -> DataFrame:
 
 
 def _shared_lists(spark: SparkSession, texts: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The merged inverted lists with two sets or more, as rows of shingle, key and n."""
+    """The merged inverted lists with two sets or more, as rows of shingle, key, n and early."""
     top = summaries.where("frequent").groupBy("key").agg(F.sum("n").alias("n")).orderBy(
         F.desc("n"), "key").limit(FREQUENT).collect()
     common = np.array([r.key for r in top], np.int64).view(np.uint64)
@@ -209,8 +233,9 @@ def _shared_lists(spark: SparkSession, texts: DataFrame, summaries: DataFrame) -
             if not found:
                 continue
             counts = [*map(len, found)]
+            is_early = np.concatenate([np.arange(len(f)) < early(n) for f, n in zip(found, sizes)])
             rows = np.column_stack([np.concatenate(found).view(np.int64), np.repeat(np.array(keys, np.int64), counts),
-                                    np.repeat(np.array(sizes, np.int64), counts)])
+                                    np.repeat(np.array(sizes, np.int64), counts), is_early])
             bucket = (rows[:, 0].view(np.uint64) * FACTORS[0] >> np.uint64(33)).astype(np.int64) % buckets
             rows = rows[np.argsort(bucket, kind="stable")]
             edges = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
@@ -220,44 +245,49 @@ def _shared_lists(spark: SparkSession, texts: DataFrame, summaries: DataFrame) -
                 ["bucket", "postings"])
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        rows = np.frombuffer(b"".join(frame["postings"]), np.int64).reshape(-1, 3)
+        rows = np.frombuffer(b"".join(frame["postings"]), np.int64).reshape(-1, 4)
         rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
         new = np.ones(len(rows), bool)
         new[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
         rows = rows[new]
         same = rows[1:, 0] == rows[:-1, 0]
         kept = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        return pd.DataFrame(rows[kept], columns=["shingle", "key", "n"])
+        return pd.DataFrame(rows[kept], columns=["shingle", "key", "n", "early"]).astype({"early": bool})
 
     path = new_table_path(spark, "inverted_lists")
     texts.mapInArrow(index, "bucket long, postings binary").groupBy("bucket").applyInPandas(
-        merge, "shingle long, key long, n long").write.parquet(path)
+        merge, "shingle long, key long, n long, early boolean").write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _sets_by_key(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Key and shingles of every wanted set, as a table.
+def _sets_by_key(texts: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Key and shingles of every set whose key is in ``wanted``, as a table.
 
-    A bitmap of fixed size leaves out most other sets before they are shuffled; the few that it
-    lets through find no partner later.
+    One document stands for each set. A bitmap of fixed size over the hashes of their ids leaves
+    out most other texts before they are cut into shingles; the few sets that it lets through
+    find no partner later.
     """
-    bit = F.col("key").bitwiseAND(BITMAP - 1)
+    ids = rows.join(wanted.distinct(), "key", "left_semi").groupBy("key").agg(F.min(F.xxhash64("id")).alias("hash"))
     bits = np.zeros(BITMAP // 64, np.int64)
-    for r in wanted.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).collect():
+    for r in ids.groupBy(F.shiftright(F.col("hash").bitwiseAND(BITMAP - 1), 6).alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).collect():
         bits[r.at] = r.bits
     shared = texts.sparkSession.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
 
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value[batch.column("hash").to_numpy() & (BITMAP - 1)]))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in sets_of(batches):
+        for _, found in sets_of(chosen(batches)):
             found = {set_key(s): s for s in found if len(s)}
-            found = {k: s for k, s in found.items() if shared.value[k & (BITMAP - 1)]}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*found], pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
                 ["key", "shingles"])
 
     path = new_table_path(texts.sparkSession, "compared_sets")
-    texts.mapInArrow(sets, "key long, shingles binary").dropDuplicates(["key"]).write.parquet(path)
+    hashed = texts.select(F.xxhash64("id").alias("hash"), "text")
+    hashed.mapInArrow(sets, "key long, shingles binary").dropDuplicates(["key"]).write.parquet(path)
     return texts.sparkSession.read.parquet(path)
 
 
