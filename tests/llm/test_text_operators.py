@@ -130,23 +130,36 @@ def test_near_duplicates_equal_brute_force(docs):
 
 
 def test_language_model_gradient_and_scores(docs):
-    model = language_model.GatedModel(5, 4)
-    model.weights = {k: v.astype(float) for k, v in model.weights.items()}
+    model = language_model.GatedModel(np.array([0, 1, 2, 2, 2, 4, 4]), 5, 4)
     rng = np.random.default_rng(0)
-    window = rng.integers(0, 6, (6, 3)), rng.integers(0, 5, (6, 3)), rng.random((6, 3)) < 0.2, rng.normal(size=(3, 4))
+    model.weights = {k: v + rng.normal(0, 0.3, v.shape) for k, v in model.weights.items()}
+    window = rng.integers(0, 8, (6, 3)), rng.integers(0, 7, (6, 3)), rng.random((6, 3)) < 0.2, rng.normal(size=(3, 4))
     gradient = model.gradient(*window)[1]
+    for name in model.PER_WORD:
+        whole = np.zeros_like(model.weights[name])
+        for place, part in gradient[name]:
+            whole[place] += part
+        gradient[name] = whole
     for name, weights in model.weights.items():
-        at = tuple(0 for _ in weights.shape)
-        weights[at] += 1e-4
-        above = model.gradient(*window)[0]
-        weights[at] -= 2e-4
-        assert abs((above - model.gradient(*window)[0]) / 2e-4 - gradient[name][at]) < 1e-5
-        weights[at] += 1e-4
+        for at in np.ndindex(weights.shape):
+            weights[at] += 1e-4
+            above = model.gradient(*window)[0]
+            weights[at] -= 2e-4
+            assert abs((above - model.gradient(*window)[0]) / 2e-4 - gradient[name][at]) < 1e-5
+            weights[at] += 1e-4
     rows = language_model.score_documents(docs([None, "", *sentences(200, 6)])).toPandas().set_index("doc_id")
     assert len(rows) == 202 and np.isfinite(rows["score"]).all() and rows["n_tokens"][0] == 1
     assert (rows["score"] > 1.2 * rows["base_score"]).all()
 
 
+def test_language_model_tells_words_of_one_class_apart():
+    # Four words of one class that always follow each other in the same order.
+    of, text = np.array([0, 1, 2, 2, 2, 2]), np.tile([2, 3, 4, 5], 10)
+    model = language_model.GatedModel(of, 3).fit(np.tile(text, 1000).astype(np.int32), np.arange(40_000) % 40 == 0)
+    same, swapped = model.likelihoods(np.concatenate([text, np.tile([2, 4, 3, 5], 10)]), np.array([40, 40]))
+    assert same > swapped + 10
+
+
 def test_toxicity_sees_through_disguise(spark, docs):
     # Made-up insult for the test.
     texts = [t + (" zorbag" if i % 4 == 0 else "") for i, t in enumerate(sentences(400, 7))]

@@ -16,9 +16,11 @@ from wayfarer.session import new_table_path
 
 END = b""  # the end of a text; no word is empty
 TRAITS = 4  # numbers that describe the letters of a text, to tell languages apart
-GROUPS, BINS = 8, 6
+GROUPS, BINS = 8, 32
 COMMON = 100_000  # words that every task knows; all others are looked up with a join
 RARE = 0  # the class of all other words
+COPY_TOKENS = 2_000_000  # what a copy of the model should at least learn from
+PIECE = 250_000  # weights in one row when copies are averaged
 
 
 def word_table(texts: DataFrame) -> DataFrame:
@@ -66,15 +68,20 @@ class Vocabulary(dict):
 
 
 class Classes:
-    """Common words in classes of like frequency and surroundings, for the factored output."""
+    """Common words in classes of like frequency and surroundings, for the factored output.
+
+    Words are numbered class by class, so that the words of a class lie side by side.
+    """
 
     def __init__(self, words: list[bytes], counts: np.ndarray, traits: np.ndarray, tokens: int, distinct: int):
-        self.words = words
-        order = np.cumsum(counts) / max(1, counts.sum())  # words come in order of frequency
+        # Words come in order of frequency. Roots of counts keep the classes of frequent words small.
+        order = np.cumsum(np.sqrt(counts)) / max(1, np.sqrt(counts).sum())
         bins = np.minimum((order * BINS).astype(int), BINS - 1)
         group = self._groups(traits, counts)
         # 0 is for rare words, 1 for the end, then one class for each bin and group.
         classes = np.array([1 if w == END else 2 + b * GROUPS + g for w, b, g in zip(words, bins, group)], int)
+        by_class = np.argsort(classes, kind="stable")
+        self.words, classes, counts = [words[i] for i in by_class], classes[by_class], counts[by_class]
         self.size = 2 + BINS * GROUPS
         mass = np.bincount(classes, counts, self.size)
         rare, rare_words = tokens - counts.sum(), distinct - len(words)
@@ -82,7 +89,7 @@ class Classes:
         self.base_total = tokens + 0.1 * (distinct + 1)
         # By number of a word, where 0 stands for any rare one.
         self.of = np.concatenate([[RARE], classes]).astype(np.int16)
-        self.within = np.concatenate([[0.0], np.log10(counts / np.maximum(mass[classes], 1))])
+        self.share = np.concatenate([[0.0], np.log(counts / np.maximum(mass[classes], 1))])
         self.base = np.concatenate([[0.0], np.log10((counts + 0.1) / self.base_total)])
         mass[RARE] = self.rare_total
         self.bias = np.log((mass + 0.5) / (mass + 0.5).sum())
@@ -108,16 +115,28 @@ class Classes:
 
 
 class GatedModel:
-    """A gated recurrent unit that predicts the class of the next word from all before it."""
+    """A gated recurrent unit that predicts the next word from all words before it.
+
+    The output is factored: a softmax over the classes, times one over the words of the class,
+    both on the state. ``of`` has the class of each word, in ascending order. ``bias`` and
+    ``share`` are the log shares of the classes and of the words in their class to start from.
+    """
+
+    PER_WORD = ("reads", "words")  # weights with a row for each word, of which a window changes a part
 
-    def __init__(self, classes: int, hidden: int = 16, bias: np.ndarray | None = None):
+    def __init__(self, of: np.ndarray, classes: int, hidden: int = 16, bias: np.ndarray | None = None,
+                 share: np.ndarray | None = None):
         random = np.random.default_rng(3)
         scale = 1 / np.sqrt(hidden)
-        self.hidden, self.classes = hidden, classes
-        # The last row of the inputs stands for the begin of a text.
+        self.hidden, self.classes, self.begin = hidden, classes, len(of)
+        self.edges = np.searchsorted(of, np.arange(classes + 1))
+        # The last word and class of the inputs stand for the begin of a text.
+        self.of = np.append(of, classes).astype(np.int16)
         self.weights = {
             "inputs": random.normal(0, 0.3, (classes + 1, 3 * hidden)), "state": random.normal(0, scale, (hidden, 3 * hidden)),
-            "output": random.normal(0, 0.1, (hidden, classes)), "bias": np.zeros(classes) if bias is None else bias}
+            "output": random.normal(0, 0.1, (hidden, classes)), "bias": np.zeros(classes) if bias is None else bias,
+            "project": random.normal(0, scale, (hidden, 3 * hidden)), "reads": np.zeros((len(of) + 1, hidden)),
+            "words": np.column_stack([np.zeros((len(of), hidden)), np.zeros(len(of)) if share is None else share])}
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
     def vector(self) -> np.ndarray:
@@ -130,41 +149,76 @@ class GatedModel:
             at += w.size
         return self
 
-    def step(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The state after reading the class ``before``, and what the gradient needs."""
+    def read(self, words: np.ndarray) -> np.ndarray:
+        """What each word adds to the gates: a part of its class and one of its own."""
+        return self.weights["inputs"][self.of[words]] + self.weights["reads"][words] @ self.weights["project"]
+
+    def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The state after reading words that add ``x``, and what the gradient needs."""
         n = self.hidden
-        x, s = self.weights["inputs"][before], h @ self.weights["state"]
+        s = h @ self.weights["state"]
         gates = 1 / (1 + np.exp(-(x[:, :2 * n] + s[:, :2 * n])))
         update, reset = gates[:, :n], gates[:, n:]
         new = np.tanh(x[:, 2 * n:] + reset * s[:, 2 * n:])
-        return new + update * (h - new), (before, h, gates, s[:, 2 * n:], new)
+        return new + update * (h - new), (h, gates, s[:, 2 * n:], new)
 
-    def log_probabilities(self, states: np.ndarray) -> np.ndarray:
-        scores = states @ self.weights["output"] + self.weights["bias"]
+    def class_errors(self, states: np.ndarray, wanted: np.ndarray, learn: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of the class of each wanted word, and the gradient by the scores of all classes."""
+        return self._softmax(states @ self.weights["output"] + self.weights["bias"], self.of[wanted], learn)
+
+    @staticmethod
+    def _softmax(scores: np.ndarray, wanted: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.arange(len(wanted))
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        logp = scores[rows, wanted]
+        np.exp(scores, out=scores)
+        total = scores.sum(axis=1)
+        if learn:
+            scores /= total[:, None]
+            scores[rows, wanted] -= 1
+        return logp - np.log(total), scores
+
+    def word_errors(self, states: np.ndarray, wanted: np.ndarray, learn: bool = True
+                    ) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, np.ndarray]]]:
+        """Log probability of each wanted word in its class, and the gradients by states and word weights."""
+        kinds = self.of[wanted]
+        order, ends = np.argsort(kinds, kind="stable"), np.cumsum(np.bincount(kinds, minlength=self.classes))
+        logp, down, parts = np.zeros(len(wanted), states.dtype), np.zeros_like(states), []
+        states = np.column_stack([states, np.ones(len(states), states.dtype)])
+        for kind in np.flatnonzero((np.diff(ends, prepend=0) > 0) & (np.diff(self.edges) > 1)):
+            rows = order[ends[kind - 1] if kind else 0:ends[kind]]
+            place = slice(self.edges[kind], self.edges[kind + 1])
+            weights, h = self.weights["words"][place], states[rows]
+            logp[rows], error = self._softmax(h @ weights.T, wanted[rows] - place.start, learn)
+            if learn:
+                down[rows] = error @ weights[:, :-1]
+                parts.append((place, error.T @ h))
+        return logp, down, parts
 
     def gradient(self, before: np.ndarray, target: np.ndarray, starts: np.ndarray, h: np.ndarray
-                 ) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
-        """Mean loss, its gradient and the last state for one window (steps by streams)."""
+                 ) -> tuple[float, dict, np.ndarray]:
+        """Summed loss, its gradient and the last state for one window (steps by streams).
+
+        The gradient of weights in PER_WORD is a list of places and their parts.
+        """
         n, (steps, streams) = self.hidden, target.shape
-        saved, states = [], np.empty((steps, streams, n), np.float32)
+        saved, states = [], np.empty((steps, streams, n), h.dtype)
+        x = self.read(before.ravel()).reshape(steps, streams, 3 * n)
         for t in range(steps):
             h = h * ~starts[t][:, None]
-            h, keep = self.step(before[t], h)
+            h, keep = self.step(x[t], h)
             saved.append(keep)
             states[t] = h
-        flat, wanted, rows = states.reshape(-1, n), target.ravel(), np.arange(target.size)
-        logp = self.log_probabilities(flat)
-        loss = -float(logp[rows, wanted].mean())
-        error = np.exp(logp)
-        error[rows, wanted] -= 1
-        error /= target.size
-        found = {"output": flat.T @ error, "bias": error.sum(0), "state": np.zeros_like(self.weights["state"])}
-        down = (error @ self.weights["output"].T).reshape(steps, streams, n)
-        inputs, back = np.empty((steps, streams, 3 * n), np.float32), np.zeros((streams, n), np.float32)
+        flat, wanted = states.reshape(-1, n), target.ravel()
+        logp, error = self.class_errors(flat, wanted)
+        in_class, down, parts = self.word_errors(flat, wanted)
+        loss = -float((logp + in_class).sum())
+        found = {"output": flat.T @ error, "bias": error.sum(0), "state": np.zeros_like(self.weights["state"]),
+                 "words": parts}
+        down = (error @ self.weights["output"].T + down).reshape(steps, streams, n)
+        inputs, back = np.empty((steps, streams, 3 * n), h.dtype), np.zeros((streams, n), h.dtype)
         for t in range(steps - 1, -1, -1):
-            _, old, gates, inner, new = saved[t]
+            old, gates, inner, new = saved[t]
             back = back + down[t]
             update, reset = gates[:, :n], gates[:, n:]
             d_new = back * (1 - update) * (1 - new * new)
@@ -176,50 +230,69 @@ class GatedModel:
             into[:, 2 * n:] *= reset
             found["state"] += old.T @ into
             back = (back * update + into @ self.weights["state"].T) * ~starts[t][:, None]
-        flat_inputs = inputs.reshape(-1, 3 * n)
-        chosen = np.zeros((target.size, self.classes + 1), np.float32)
-        chosen[rows, before.ravel()] = 1
-        found["inputs"] = chosen.T @ flat_inputs
+        # Sums by word, and from these by class, as words are numbered class by class.
+        order = np.argsort(before.ravel(), kind="stable")
+        words = before.ravel()[order]
+        first = np.flatnonzero(np.diff(words, prepend=-1))
+        words, sums = words[first], np.add.reduceat(inputs.reshape(-1, 3 * n)[order], first)
+        first = np.flatnonzero(np.diff(self.of[words], prepend=-1))
+        found["inputs"] = np.zeros_like(self.weights["inputs"])
+        found["inputs"][self.of[words[first]]] = np.add.reduceat(sums, first)
+        found["project"] = self.weights["reads"][words].T @ sums
+        found["reads"] = [(words, sums @ self.weights["project"].T)]
         return loss, found, h
 
-    def fit(self, tokens: np.ndarray, starts: np.ndarray, window: int = 16, rate: float = 0.01) -> GatedModel:
+    def fit(self, tokens: np.ndarray, starts: np.ndarray, window: int = 16, rate: float = 0.01,
+            word_rate: float = 0.1) -> GatedModel:
         """One pass over texts laid end to end, in parallel streams whose state goes on between windows."""
         streams = int(np.clip(len(tokens) // (window * 200), 8, 512))
         length = -(-len(tokens) // (streams * window)) * window
-        before = np.where(starts, self.classes, np.roll(tokens, 1))
+        before = np.where(starts, np.int32(self.begin), np.roll(tokens, 1))
         # The last stream is filled up from the begin.
         tokens, before, starts = (np.resize(x, streams * length).reshape(streams, length).T for x in (tokens, before, starts))
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        mean = {k: np.zeros_like(v) for k, v in self.weights.items() if k not in self.PER_WORD}
+        square = {k: np.zeros_like(v) for k, v in mean.items()}
+        seen = {k: np.ones(len(self.weights[k]), np.float32) for k in self.PER_WORD}
         h, windows = np.zeros((streams, self.hidden), np.float32), length // window
         for i in range(windows):
             cut = slice(i * window, (i + 1) * window)
             _, found, h = self.gradient(before[cut], tokens[cut], starts[cut], h)
-            speed = rate * (1 - 0.9 * i / windows)
-            for k, g in found.items():
+            slower = 1 - 0.9 * i / windows
+            for k in mean:
+                g = found[k]
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
-                self.weights[k] -= speed * (mean[k] / (1 - 0.9 ** (i + 1))) / (np.sqrt(square[k] / (1 - 0.99 ** (i + 1))) + 1e-7)
+                self.weights[k] -= rate * slower * (mean[k] / (1 - 0.9 ** (i + 1))) / (
+                    np.sqrt(square[k] / (1 - 0.99 ** (i + 1))) + 1e-7)
+            # Words differ in how often they occur, so each has a step size of its own.
+            for k in self.PER_WORD:
+                for place, g in found[k]:
+                    seen[k][place] += np.einsum("ij,ij->i", g, g) / g.shape[1]
+                    g *= (word_rate * slower / np.sqrt(seen[k][place]))[:, None]
+                    self.weights[k][place] -= g
         return self
 
     def likelihoods(self, tokens: np.ndarray, sizes: np.ndarray, window: int = 32) -> np.ndarray:
-        """Log10 probability of each whole text's classes; longer texts just take more windows."""
+        """Log10 probability of each whole text's words; longer texts just take more windows."""
         order = np.argsort(-sizes, kind="stable")
         begin, left = (np.cumsum(sizes) - sizes)[order], sizes[order]
         total, h = np.zeros(len(sizes)), np.zeros((len(sizes), self.hidden), np.float32)
-        before = np.full(len(sizes), self.classes)
+        before, x = np.full(len(sizes), self.begin), self.read(np.arange(self.begin + 1))
         for first in range(0, int(left[0]) if len(left) else 0, window):
             states, targets, owners = [], [], []
             for t in range(first, min(first + window, int(left[0]))):
                 active = int(np.searchsorted(-left, -t, "left"))  # texts longer than t
-                h, _ = self.step(before[:active], h[:active])
+                h, _ = self.step(x[before[:active]], h[:active])
                 before = tokens[begin[:active] + t]
                 states.append(h)
                 targets.append(before)
                 owners.append(np.arange(active))
-            logp = self.log_probabilities(np.concatenate(states))
-            owner = np.concatenate(owners)
-            total += np.bincount(owner, logp[np.arange(len(owner)), np.concatenate(targets)], len(total))
+            states, wanted, owner = map(np.concatenate, (states, targets, owners))
+            logp = self.word_errors(states, wanted, learn=False)[0]
+            for i in range(0, len(wanted), 2048):
+                part = slice(i, i + 2048)
+                logp[part] += self.class_errors(states[part], wanted[part], learn=False)[0]
+            total += np.bincount(owner, logp, len(total))
         result = np.empty(len(sizes))
         result[order] = total / np.log(10)
         return result
@@ -237,35 +310,50 @@ def _numbered(batches: Iterator[pa.RecordBatch], numbers: Vocabulary) -> Iterato
         yield batch, words, np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), np.array(sizes)
 
 
-def train(texts: DataFrame, classes: Classes) -> GatedModel:
-    """Fit the model on all texts, in two rounds over a part of them each.
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each piece over all copies, weighted by their tokens."""
+    total: dict[int, np.ndarray] = {}
+    weight: dict[int, int] = {}
+    for batch in batches:
+        for piece, value, n in zip(*(column.to_pylist() for column in batch.columns)):
+            total[piece] = total.get(piece, 0) + np.frombuffer(value, np.float32).astype(float) * n
+            weight[piece] = weight.get(piece, 0) + n
+    for piece, value in total.items():
+        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int64()), pa.array(
+            [(value / weight[piece]).astype(np.float32).tobytes()], pa.binary())], ["piece", "value"])
+
+
+def train(texts: DataFrame, classes: Classes, tokens: int) -> GatedModel:
+    """Fit the model on all texts, which hold ``tokens`` words, in two rounds over a part of them each.
 
     Every partition improves a copy of the model on its own texts; the mean of the copies,
-    weighted by their tokens, starts the next round.
+    weighted by their tokens, starts the next round. Small partitions share a copy.
     """
-    model = GatedModel(classes.size, bias=classes.bias)
-    shared = texts.sparkSession.sparkContext.broadcast(classes)
+    model = GatedModel(classes.of, classes.size, bias=classes.bias, share=classes.share)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(classes)
     part = F.pmod(F.xxhash64("text"), F.lit(8))
     for rows in (texts.where(part == 0), texts.where(part > 0)):
-        start = model.vector()
+        start = context.broadcast(model.vector())
 
-        def improve(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
+        def improve(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             classes, found, starts = shared.value, [], []
             for _, _, ids, sizes in _numbered(batches, classes.numbers()):
-                found.append(classes.of[ids])
+                found.append(ids.astype(np.int32))
                 starts.append(np.zeros(len(ids), bool))
                 starts[-1][np.cumsum(sizes) - sizes] = True
             if found:
                 tokens = np.concatenate(found)
-                vector = GatedModel(classes.size).load(start).fit(tokens, np.concatenate(starts)).vector()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(vector))), pa.array(vector.astype(float) * len(tokens)),
-                     pa.array(np.full(len(vector), len(tokens)))], ["place", "value", "n"])
-
-        mean = rows.mapInArrow(improve, "place long, value double, n long").groupBy("place").agg(
-            (F.sum("value") / F.sum("n")).alias("value")).orderBy("place").collect()
+                vector = GatedModel(classes.of, classes.size).load(start.value).fit(tokens, np.concatenate(starts)).vector()
+                for i in range(0, len(vector), PIECE):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([i // PIECE], pa.int64()), pa.array([vector[i:i + PIECE].tobytes()], pa.binary()),
+                         pa.array([len(tokens)], pa.int64())], ["piece", "value", "n"])
+
+        copies = rows.coalesce(max(1, tokens // COPY_TOKENS)).mapInArrow(improve, "piece long, value binary, n long")
+        mean = copies.repartition("piece").mapInArrow(_mean, "piece long, value binary").orderBy("piece").collect()
         if mean:
-            model.load(np.array([r.value for r in mean]))
+            model.load(np.frombuffer(b"".join(r.value for r in mean), np.float32))
     return model
 
 
@@ -273,9 +361,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Log10 probability of every whole text under the model, and under plain word frequencies.
 
     Learns from the rows that `held_out` leaves, in full. A word's probability is that of its
-    class, which the recurrent model predicts from the whole text before it, times its share of
-    that class. All words beyond the COMMON most frequent are one class; their counts come from a
-    join, so no task holds the vocabulary. A null text is just its end, null ids are learned from,
+    class times its own among the words of that class; the recurrent model predicts both from all
+    words before it. All words beyond the COMMON most frequent are one class, in which each has its
+    share of the class's occurrences; their counts come from a join, so no task holds the whole
+    vocabulary. A null text is just its end, null ids are learned from,
     repeated ids each give a row, and without training rows all words are unknown.
     """
     spark = docs.sparkSession
@@ -290,7 +379,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n = common["n"].to_numpy(float)
     traits = common[[f"t{k}" for k in range(TRAITS)]].to_numpy(float) / np.maximum(n, 1)[:, None]
     classes = Classes([bytes(w) for w in common["word"]], n, traits, tokens, distinct)
-    model = train(known, classes)
+    model = train(known, classes, tokens)
     shared = spark.sparkContext.broadcast((classes, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,13 +387,13 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         row = TaskContext.get().partitionId() << 33
         for batch, words, ids, sizes in _numbered(batches, classes.numbers()):
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            sums = [np.bincount(owner, v[ids], len(sizes)) for v in (classes.base, classes.within)]
+            base = np.bincount(owner, classes.base[ids], len(sizes))
             rare = np.flatnonzero(ids == 0)
             edges = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=len(sizes)))])
             unknown = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array([words[i] for i in rare], pa.binary()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(len(sizes))), batch.column("id"), batch.column("held_out"), pa.array(sizes),
-                 pa.array(sums[0]), pa.array(sums[1] + model.likelihoods(classes.of[ids].astype(np.int64), sizes)), unknown],
+                 pa.array(base), pa.array(model.likelihoods(ids, sizes)), unknown],
                 ["row", "id", "held_out", "n_tokens", "base", "score", "rare"])
             row += len(sizes)
 
