@@ -181,3 +181,6 @@ def test_main_text_of_unseen_layouts(spark):
     texts = main_text.main_texts([page % (story, story), other, "", "<p"], trees)
     assert texts == [f"News & more {story} {story}", f"Title {story} {story}", "", "<p"]
     assert re.search("cookies", other)
+    inner = page % (story, story)
+    for wrapper in ("<form id=aspnetForm>%s</form>", "<div class='layout with-sidebar'>%s</div>"):
+        assert main_text.main_texts([wrapper % inner], trees) == texts[:1]

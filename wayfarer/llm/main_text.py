@@ -99,6 +99,24 @@ def parse(html: str) -> list[Node]:
     return nodes
 
 
+def part_kinds(nodes: list[Node]) -> tuple[list[set[int]], set[int]]:
+    """What each node is marked as, and which nodes are layout: parts with over half of the page's text.
+
+    Layout is no page furniture, whatever its name says.
+    """
+    size = {id(n): len(n.text.strip()) for n in nodes}
+    for n in reversed(nodes[1:]):
+        size[id(n.parent)] += size[id(n)]
+    most = size[id(nodes[0])] / 2
+    layout = {i for i, n in enumerate(nodes) if size[id(n)] > most}
+    return [n.kinds & {0} if i in layout else n.kinds for i, n in enumerate(nodes)], layout
+
+
+def in_furniture(x: np.ndarray) -> np.ndarray:
+    """Which rows of `features` are marked as anything but content, themselves or by a part around them."""
+    return x[:, -2 * len(KINDS):].reshape(-1, 2, len(KINDS))[:, :, 1:].any(axis=(1, 2))
+
+
 def features(nodes: list[Node]) -> np.ndarray:
     """One row per node: its subtree's size, density and links, depth, siblings and marked kinds."""
     index = {id(n): i for i, n in enumerate(nodes)}
@@ -106,12 +124,14 @@ def features(nodes: list[Node]) -> np.ndarray:
     # Characters, words, linked characters, tags, paragraphs, sentence marks.
     sums, depth, kinds, marks = [], [], [], []
     linked: list[bool] = []
-    for n, above in zip(nodes, up):
+    own, layout = part_kinds(nodes)
+    for n, above, marked in zip(nodes, up, own):
         linked.append(n.tag == "a" or above >= 0 and linked[above])
-        depth.append(depth[above] + 1 if above >= 0 else 0)
-        inherited = kinds[above] | nodes[above].kinds if above >= 0 else set()
+        # Parts with most of the page's text do not count, so a frame around the page changes nothing.
+        depth.append(depth[above] + (above not in layout) if above >= 0 else 0)
+        inherited = kinds[above] | own[above] if above >= 0 else set()
         kinds.append(inherited)
-        marks.append([k in n.kinds for k in range(len(KINDS))] + [k in inherited for k in range(len(KINDS))])
+        marks.append([k in marked for k in range(len(KINDS))] + [k in inherited for k in range(len(KINDS))])
         text = n.text
         size = len(text.strip()) if text else 0
         stops = text.count(".") + text.count("!") + text.count("?") if text else 0
@@ -177,10 +197,10 @@ class BoostedTrees:
 def marked_labels(nodes: list[Node]) -> np.ndarray:
     """1 for nodes inside a part marked as content and no other kind, else 0; for pages with such marks."""
     found = np.zeros(len(nodes))
-    index = {id(n): i for i, n in enumerate(nodes)}
+    index, own = {id(n): i for i, n in enumerate(nodes)}, part_kinds(nodes)[0]
     for i, n in enumerate(nodes[1:], 1):
-        other = bool(n.kinds - {0})
-        found[i] = -1 if other or found[index[id(n.parent)]] < 0 else max(found[index[id(n.parent)]], 0 in n.kinds)
+        other = bool(own[i] - {0})
+        found[i] = -1 if other or found[index[id(n.parent)]] < 0 else max(found[index[id(n.parent)]], 0 in own[i])
     return (found > 0).astype(float)
 
 
@@ -188,19 +208,22 @@ def disguise(nodes: list[Node], random: np.random.Generator) -> None:
     """Move a page's parts to other kinds of markup, so that the trees learn more than one template.
 
     Parts keep or lose their marks at random, and menus, adverts and footers swap the kind of
-    page furniture they are marked as; text and shape stay.
+    page furniture they are marked as; text and shape stay. Some unmarked parts become furniture,
+    as comments and teasers read like main text.
     """
     for n in nodes:
         if n.kinds == {0}:
             n.kinds = {0} if random.random() < 0.6 else set()
         elif n.kinds:
             n.kinds = {int(random.integers(1, len(KINDS)))} if random.random() < 0.85 else set()
+        elif n.tag and n.tag not in INLINE and random.random() < 0.15:
+            n.kinds = {int(random.integers(1, len(KINDS)))}
 
 
 def train(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", most: int = 600) -> BoostedTrees:
     """Learn from about ``most`` pages, picked by a hash of their id, whose markup names its parts.
 
-    Such pages label their own nodes. Each is used as it is and with its marks changed.
+    Such pages label their own nodes, all of which are used: as they are and with their marks changed.
     """
     rows = hash_sample(pages.where(F.col(html_col).isNotNull()), id_col, most).select(html_col)
 
@@ -217,17 +240,17 @@ def train(pages: DataFrame, html_col: str = "html", id_col: str = "page_id", mos
                             kept = [n.kinds for n in nodes]
                             disguise(nodes, random)
                         x = features(nodes)
-                        pick = random.permutation(len(nodes))[:30]
-                        found += np.column_stack([labels, x])[pick].tolist()
+                        found.append(np.column_stack([labels * ~in_furniture(x), x]).astype(np.float32).tobytes())
                         if changed:
                             for n, kinds in zip(nodes, kept):
                                 n.kinds = kinds
-            yield pd.DataFrame({"row": found})
+            yield pd.DataFrame({"rows": found})
 
-    sample = rows.repartition(16).mapInPandas(nodes_of, "row array<double>").collect()
+    sample = rows.repartition(16).mapInPandas(nodes_of, "rows binary").collect()
     if not sample:
         return BoostedTrees(rounds=0).fit(np.zeros((1, 1)), np.zeros(1))
-    table = np.array(sorted(r.row for r in sample))
+    table = np.frombuffer(b"".join(sorted(r.rows for r in sample)), np.float32).reshape(-1, 1 + features(parse("")).shape[1])
+    table = table.astype(float)
     return BoostedTrees().fit(table[:, 1:], table[:, 0])
 
 
@@ -236,14 +259,19 @@ def choose(nodes: list[Node], score: np.ndarray) -> np.ndarray:
 
     Each element is dropped or kept with all it holds, or it leaves the choice to its children,
     whichever gives the highest sum of scores, weighted by their text. A part marked as page
-    furniture is always dropped, and one marked as content is kept whole if any of it is.
+    furniture is dropped, unless it is layout or holds a part marked as content. One marked as
+    content is kept whole if any of it is.
     """
     index = {id(n): i for i, n in enumerate(nodes)}
     own = np.array([score[i] * len(n.text.strip()) if not n.tag else 0.0 for i, n in enumerate(nodes)])
     total, best = own.copy(), np.where(own > 0, own, 0.0)
     size = np.array([float(len(n.text.strip())) for n in nodes])
-    furniture = np.array([bool(n.kinds - {0}) and 0 not in n.kinds for n in nodes])
     whole = np.array([not n.tag for n in nodes])
+    furniture = np.array([bool(kinds - {0}) and 0 not in kinds for kinds in part_kinds(nodes)[0]])
+    holds = np.array([0 in n.kinds for n in nodes])
+    for i in range(len(nodes) - 1, 0, -1):
+        holds[index[id(nodes[i].parent)]] |= holds[i]
+    furniture &= ~holds
     for i in range(len(nodes) - 1, 0, -1):
         n = nodes[i]
         if furniture[i]:
