@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from wayfarer.session import new_table_path
 
-# Known forms: pattern, the group whose length counts, and its least length.
+# Known forms: pattern, the group whose length counts, and its least length. Where the pattern can state the length, it
+# does; an assigned value has to be matched first, because a shorter one still ends the search for the next.
 FORMS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RANDOM = "random"
 KINDS = [*FORMS, RANDOM]
