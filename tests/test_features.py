@@ -138,20 +138,6 @@ def test_rebalance_equalises_mass(spark):
     assert abs(per["small"] - 500) <= 1 and abs(per["big"] - 500) <= 4 * (900 * 0.44 * 0.56) ** 0.5 + 1
 
 
-def test_exact_percentiles_with_coarse_sketch(spark):
-    import random
-
-    import numpy as np
-    rng = random.Random(1)
-    # Made-up values: many ties at small integers plus a continuous tail.
-    vals = [float(rng.choice([0, 0, 0, 1, 2, 3, 5, 8])) if i % 3 else rng.random() * 1000
-            for i in range(5000)]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-    fractions = [0.0, 0.01, 0.25, 0.5, 0.51, 0.75, 0.99, 1.0]
-    got = profile.exact_percentiles(df, "x", fractions, accuracy=50)
-    assert got == pytest.approx(list(np.percentile(vals, [f * 100 for f in fractions])))
-
-
 def test_booking_part_fills_without_any_date(spark):
     df = spark.createDataFrame([(0, None), (1, None)], "i int, date_first_booking date")
     out = acc.fill_booking_parts(df).collect()

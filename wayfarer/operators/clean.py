@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.operators.percentiles import percentiles_of_counts, value_counts
 from wayfarer.session import materialize
 
 FILL_CONSTANTS = {"action": "message", "action_type": "missing", "action_detail": "missing"}
@@ -129,38 +130,15 @@ def fitted_fills(df: DataFrame, per_action: bool = True,
     return fills_from_counts(counts, per_action, cols)
 
 
-def value_counts_of(df: DataFrame, key: str = "action", value: str = "secs_elapsed") -> DataFrame:
-    """(key, value, n) over non-null values: the additive state of exact medians."""
-    return (df.where(F.col(value).isNotNull()).groupBy(key, value)
-              .agg(F.count(F.lit(1)).alias("n")))
-
-
-def medians_from_counts(counts: DataFrame, key: str = "action", value: str = "secs_elapsed"
-                        ) -> DataFrame:
-    """Exact median per key from a (key, value, n) table: mean of the two middle values.
-
-    The running count is a window over distinct values of one key, not over rows.
-    """
-    from pyspark.sql import Window
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = counts.select(key, value, F.sum("n").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
-        F.sum("n").over(Window.partitionBy(key)).alias("total"))
-    lo_rank = F.floor((F.col("total") - 1) / 2) + 1
-    hi_rank = F.floor(F.col("total") / 2) + 1
-    per = ranked.groupBy(key).agg(F.min(F.when(F.col("cum") >= lo_rank, F.col(value))).alias("lo"),
-                                  F.min(F.when(F.col("cum") >= hi_rank, F.col(value))).alias("hi"))
-    return per.select(key, (F.col("lo") + (F.col("hi") - F.col("lo")) * 0.5).alias(f"{value}__fill"))
-
-
 def action_medians(df: DataFrame, key: str = "action", value: str = "secs_elapsed") -> DataFrame:
-    """Exact median of ``value`` per ``key``.
+    """Exact median of ``value`` per ``key``, for keys that have any."""
+    return medians_from_counts(value_counts(df, [key], value), key, value)
 
-    Spark's percentile aggregate keeps a count per distinct value and merges
-    partial buffers, so memory follows the distinct values of a group, not
-    its rows.
-    """
-    return df.groupBy(key).agg(F.median(value).alias(f"{value}__fill"))
+
+def medians_from_counts(counts: DataFrame, key: str = "action", value: str = "secs_elapsed") -> DataFrame:
+    """Exact median per key from a (key, value, n) table."""
+    return percentiles_of_counts(counts, [key], value, [0.5]).select(
+        key, F.col("percentiles")[0].alias(f"{value}__fill"))
 
 
 def apply_fills(df: DataFrame, fills: DataFrame | None, medians: DataFrame | None,

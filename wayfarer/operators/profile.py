@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.operators.percentiles import group_percentiles
+
 
 def _is_missing(df: DataFrame, c: str) -> Column:
     col = F.col(c)
@@ -44,90 +46,35 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
               .orderBy(F.desc("count"), F.asc("value")))
 
 
-def describe_numeric(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per column.
+def long_values(df: DataFrame, cols: list[str], table_name: str | None = None) -> DataFrame:
+    """(table_name, column_name, value): the numbers of several columns below each other."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
+    return df.select(F.lit(table_name).alias("table_name"), F.inline(pairs))
 
-    Quartiles use the exact ``percentile`` aggregate, whose buffer is a count
-    per distinct value (merged across partial aggregates).
-    """
-    stats = []
-    for c in cols:
-        x = F.when(~_is_missing(df, c), F.col(c).cast("double"))
-        q = F.percentile(x, [0.25, 0.5, 0.75])
-        stats.append(F.struct(
-            F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-            F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"), q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"),
-            F.max(x).alias("max")))
-    out = df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
-    return out.withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
-
-
-def exact_percentiles(df: DataFrame, col: str, fractions: list[float],
-                      accuracy: int = 100000) -> list[float | None]:
-    """Linearly interpolated percentiles, exact, without gathering a column in one task.
-
-    Pass 1 takes the count and sketch quantiles whose rank error is at most
-    n / accuracy, which bracket each needed rank. Pass 2 counts the values
-    below each bracket and returns the distinct values inside it with their
-    counts (about 2n / accuracy of them); the exact order statistics are then
-    read off on the driver. A bracket that misses is widened to the full range.
+
+def describe_numeric(values: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max of ``columns`` (table, column) of ``long_values``.
+
+    Null and NaN are left out; a column without values has count 0 and nulls.
     """
-    from wayfarer.session import materialize
-    x = F.col(col).cast("double")
-    clean = materialize(df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x")))
-    n = clean.count()
-    if n == 0:
-        return [None for _ in fractions]
-    margin = n / accuracy + 2
-    ranks = []
-    for f in fractions:
-        pos = (n - 1) * f
-        ranks.append((pos, int(math.floor(pos)), int(math.ceil(pos))))
-    probes = []
-    for _, lo, hi in ranks:
-        probes += [max(0.0, (lo - margin) / n), min(1.0, (hi + 1 + margin) / n)]
-    edges = clean.agg(F.percentile_approx("x", probes, accuracy).alias("q"),
-                      F.min("x").alias("mn"), F.max("x").alias("mx")).first()
-    brackets = [(edges["q"][2 * i], edges["q"][2 * i + 1]) for i in range(len(ranks))]
-    stats = clean.agg(*[F.struct(F.count_if(F.col("x") < a).alias("below"),
-                                 F.count_if(F.col("x").between(a, b)).alias("inside"))
-                        for a, b in brackets]).first()
-    below = []
-    for i, (_, lo, hi) in enumerate(ranks):
-        count_below, inside = stats[i]["below"], stats[i]["inside"]
-        if count_below <= lo and count_below + inside > hi:
-            below.append(count_below)
-        else:
-            brackets[i] = (edges["mn"], edges["mx"])
-            below.append(0)
-    cond = F.lit(False)
-    for a, b in brackets:
-        cond = cond | F.col("x").between(a, b)
-    values = clean.where(cond).groupBy("x").count().orderBy("x").collect()
-    out = []
-    for (pos, lo, hi), (a, b), seen in zip(ranks, brackets, below):
-        v_lo = v_hi = None
-        for row in values:
-            if row["x"] < a or row["x"] > b:
-                continue
-            seen += row["count"]
-            if v_lo is None and seen > lo:
-                v_lo = row["x"]
-            if seen > hi:
-                v_hi = row["x"]
-                break
-        out.append(v_lo + (v_hi - v_lo) * (pos - lo))
-    return out
+    keys = ["table_name", "column_name"]
+    every = values.sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    x = F.when(~F.isnan("value"), F.col("value"))
+    stats = values.groupBy(*keys).agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"))
+    quartiles = group_percentiles(values, keys, "value", [0.25, 0.5, 0.75])
+    q = F.col("percentiles")
+    return every.join(stats, keys, "left").join(quartiles, keys, "left").select(
+        *keys, F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), "max")
 
 
 def percentiles(df: DataFrame, cols: list[str], ps: list[int]) -> DataFrame:
-    """(column_name, p, value): linearly interpolated percentiles, p in percent."""
-    rows = []
-    for c in cols:
-        values = exact_percentiles(df, c, [p / 100.0 for p in ps])
-        rows += [(c, int(p), v) for p, v in zip(ps, values)]
-    return df.sparkSession.createDataFrame(rows, "column_name string, p int, value double")
+    """(column_name, p, value): linearly interpolated percentiles, p in percent; null for a column without values."""
+    columns = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    found = group_percentiles(long_values(df, cols), ["column_name"], "value", [p / 100 for p in ps])
+    each = F.transform(F.array(*map(F.lit, ps)), lambda p, i: F.struct(p.alias("p"), F.col("percentiles")[i].alias("value")))
+    return columns.join(found, "column_name", "left").select("column_name", F.inline(each))
 
 
 def approx_percentiles(df: DataFrame, col: str, ps: list[int], accuracy: int = 10000

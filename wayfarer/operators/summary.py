@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.devices import family_flags
 from wayfarer.operators.clean import mode_of
+from wayfarer.operators.percentiles import group_percentiles
 
 CATEGORY_COLUMNS = ("action", "action_type", "action_detail", "device_type")
 UNIQUE_NAMES = {
@@ -126,9 +127,11 @@ def action_value_counts(df: DataFrame, key: str = "user_id", col: str = "action"
 def median_per_action(df: DataFrame, key: str = "action", secs: str = "secs_elapsed"
                       ) -> DataFrame:
     """Exact median per action, with the row and timed counts."""
-    return (df.where(F.col("user_id").isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("rows"), F.count(secs).alias("timed"),
-                   F.median(secs).alias("median_secs")))
+    rows = df.where(F.col("user_id").isNotNull())
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.count(secs).alias("timed"))
+    medians = group_percentiles(rows, [key], secs, [0.5]).withColumnRenamed(key, "_key")
+    return counts.join(medians, F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        key, "rows", "timed", F.col("percentiles")[0].alias("median_secs"))
 
 
 def approx_median_per_action(df: DataFrame, key: str = "action", secs: str = "secs_elapsed",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wayfarer.operators import accounts as acc
 from wayfarer.operators import profile
 from wayfarer.plans.account_jobs import _ENRICHED_SQL, enriched_accounts
-from wayfarer.session import materialize
 from wayfarer.sources import tables
 
 PROFILED_TABLES = ("web_sessions", "train_accounts", "test_accounts")
@@ -19,12 +18,12 @@ SHAPED_TABLES = ("web_sessions", "train_accounts", "test_accounts", "destination
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [profile.table_shape(tables.read_table(spark, data_dir, t), t) for t in SHAPED_TABLES]
+    parts = [profile.table_shape(tables.stored_table(spark, data_dir, t), t) for t in SHAPED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [profile.null_profile(tables.read_table(spark, data_dir, t), t) for t in PROFILED_TABLES]
+    parts = [profile.null_profile(tables.stored_table(spark, data_dir, t), t) for t in PROFILED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -42,15 +41,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     by_table: dict[str, list[str]] = {}
     for t, c in DESCRIBED:
         by_table.setdefault(t, []).append(c)
-    parts = [profile.describe_numeric(tables.read_table(spark, data_dir, t), t, cols)
-             for t, cols in by_table.items()]
-    return reduce(DataFrame.unionByName, parts)
+    values = [profile.long_values(tables.read_table(spark, data_dir, t), cols, t) for t, cols in by_table.items()]
+    return profile.describe_numeric(reduce(DataFrame.unionByName, values), list(DESCRIBED))
 
 
 def percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = ["duration", "avg_duration"]
-    enriched = materialize(enriched_accounts(spark, data_dir).select(*cols))
-    return profile.percentiles(enriched, cols, [50, 51, 75])
+    return profile.percentiles(enriched_accounts(spark, data_dir), ["duration", "avg_duration"], [50, 51, 75])
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw Parquet table with the columns that its files have, declared or not."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_sessions")
 
