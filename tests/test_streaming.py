@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.operators.clean import clean_sessions
 from wayfarer.operators.summary import session_summary
 from wayfarer.streaming import incremental, summary_stream
+from wayfarer.streaming.buckets import BucketStore
 from tests.conftest import SESSION_DDL
 
 
@@ -31,26 +32,47 @@ def batches(spark):
     return [spark.createDataFrame(_rows(s, n), SESSION_DDL) for s, n in ((0, 40), (40, 7), (47, 60))]
 
 
-def test_incremental_equals_full_summary_after_rerun_and_resume(spark, batches, tmp_path):
+def test_incremental_equals_full_summary_after_every_batch(spark, batches, tmp_path):
+    state, whole = str(tmp_path / "state"), None
+    for i, batch in enumerate(batches):
+        incremental.merge_batch(spark, batch, i, state, buckets=3)
+        incremental.merge_batch(spark, batch, i, state, buckets=3)  # a repeated batch changes nothing
+        whole = batch if whole is None else whole.unionByName(batch)
+        expected = session_summary(clean_sessions(whole))
+        got = incremental.read_summary(spark, state)
+        assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+
+
+def test_batch_stopped_halfway_starts_again(spark, batches, tmp_path, monkeypatch):
     state = str(tmp_path / "state")
-    incremental.run_batches(spark, batches[:2], state, buckets=2)
-    incremental.merge_batch(spark, batches[1], 1, state, buckets=2)
-    got = incremental.run_batches(spark, batches, state, buckets=2)
-    whole = batches[0].unionByName(batches[1]).unionByName(batches[2])
-    expected = session_summary(clean_sessions(whole))
+    incremental.merge_batch(spark, batches[0], 0, state, buckets=2)
+    before = sorted(incremental.read_summary(spark, state).collect())
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketStore, "commit", lambda self: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            incremental.merge_batch(spark, batches[1], 1, state, buckets=2)
+    assert sorted(incremental.read_summary(spark, state).collect()) == before
+    got = incremental.run_batches(spark, batches[:2], state, buckets=2)
+    expected = session_summary(clean_sessions(batches[0].unionByName(batches[1])))
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
 
 
-def test_stream_summary_survives_restart(spark, batches, tmp_path):
-    source, out, ckpt = (str(tmp_path / d) for d in ("source", "out", "ckpt"))
-    for i, b in enumerate(batches):
-        b.coalesce(1).write.parquet(f"{source}/part-{i}")
-    # Each file source folder is its own stream; the second run resumes the same checkpoint.
-    first = f"{source}/part-0"
-    summary_stream.run_stream_summary(spark, first, out, ckpt).awaitTermination()
-    summary_stream.run_stream_summary(spark, first, out, ckpt).awaitTermination()
+def test_a_batch_rewrites_only_its_buckets(spark, batches, tmp_path):
+    state = str(tmp_path / "state")
+    incremental.run_batches(spark, batches[:2], state, buckets=16)
+    one_user = batches[2].where("user_id = 'u1'")
+    incremental.merge_batch(spark, one_user, 2, state, buckets=16)
+    rewritten = [b for (name, b), batch in BucketStore(spark, state).places.items() if name == "activity" and batch == 2]
+    assert len(rewritten) == 1
+
+
+def test_stream_summary_survives_restart_and_takes_new_rows(spark, batches, tmp_path):
+    source, out, checkpoint = (str(tmp_path / d) for d in ("source", "out", "checkpoint"))
+    for i, batch in enumerate(batches):
+        batch.write.parquet(f"{source}/{i}")
+        summary_stream.run_stream_summary(spark, f"{source}/*", out, checkpoint, buckets=2).awaitTermination()
     got = summary_stream.read_stream_summary(spark, out)
-    rows = batches[0].where(F.col("user_id").isNotNull())
-    expected = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("action_count"))
-    assert sorted((r["user_id"], r["action_count"]) for r in got.collect()) == sorted(
-        (r["user_id"], r["action_count"]) for r in expected.collect())
+    whole = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    expected = whole.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count("*").alias("action_count"), F.max("logged_at").alias("last_logged_at"))
+    assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())

@@ -32,6 +32,11 @@ SUMMARY_COLUMNS = ("user_id", "action_count", "duration", "avg_duration", "max_d
                    "unique_actions", "unique_action_types", "unique_action_details",
                    "unique_device_types", "apple_device", "desktop_device", "tablet_device",
                    "mobile_device")
+SUMMARY_SCHEMA = (
+    "user_id string, action_count bigint, duration double, avg_duration double, max_duration double, "
+    "min_duration double, action string, action_type string, action_detail string, device_type string, "
+    "unique_actions bigint, unique_action_types bigint, unique_action_details bigint, unique_device_types bigint, "
+    "apple_device int, desktop_device int, tablet_device int, mobile_device int")
 
 
 def _per_value(df: DataFrame, cols: tuple[str, ...], key: str, secs: str) -> DataFrame:
@@ -55,9 +60,13 @@ def session_summary(cleaned: DataFrame, key: str = "user_id", secs: str = "secs_
     category column (lowest on a tie), distinct counts with null as a value,
     and four device-family flags of the commonest device.
     """
-    pv = _per_value(cleaned, cols, key, secs)
+    return summary_of_values(_per_value(cleaned, cols, key, secs), key, cols)
+
+
+def summary_of_values(values: DataFrame, key: str = "user_id", cols: tuple[str, ...] = CATEGORY_COLUMNS) -> DataFrame:
+    """The summary from one row per user, column and value with its count ``n``; rows of the first column have the times."""
     is_first = F.col("column_name") == F.lit(cols[0])
-    agg = pv.groupBy(key).agg(
+    agg = values.groupBy(key).agg(
         F.sum(F.when(is_first, F.col("n"))).alias("action_count"),
         F.coalesce(F.sum("secs_sum"), F.lit(0.0)).alias("duration"),
         F.max("secs_max").alias("max_duration"),

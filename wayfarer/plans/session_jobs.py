@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators import clean, summary
+from wayfarer.operators import activity, clean, summary
 from wayfarer.sources import tables
 from wayfarer.sources.sinks import write_and_read
 
@@ -53,8 +53,8 @@ def clean_sessions(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seventeen-feature session summary as a lazy plan."""
-    return summary.session_summary(cleaned_sessions(spark, data_dir))
+    """The seventeen-feature session summary, from counts of the log."""
+    return activity.summarise_log(tables.sessions(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

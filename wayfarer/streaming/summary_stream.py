@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.sources.tables import SESSIONS_SCHEMA
-from wayfarer.streaming import versioned
+from wayfarer.streaming.buckets import BUCKET, BucketStore, upsert
 
+TABLE = "totals"
 STREAM_SUMMARY_SCHEMA = ("user_id string, action_count bigint, duration double, "
                          "max_duration double, min_duration double, "
                          "first_logged_at timestamp_ntz, last_logged_at timestamp_ntz")
@@ -33,7 +34,7 @@ def running_totals(stream: DataFrame) -> DataFrame:
 
 
 def run_stream_summary(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True):
+                       max_files_per_trigger: int = 1, available_now: bool = True, buckets: int = 64):
     """Start (or resume) the streaming job; with ``available_now`` it stops when caught up.
 
     Returns the ``StreamingQuery``.
@@ -42,7 +43,11 @@ def run_stream_summary(spark: SparkSession, source_dir: str, output: str, checkp
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        versioned.upsert(batch.sparkSession, output, batch, "user_id", batch_id)
+        batch.persist()
+        try:
+            upsert(batch.sparkSession, output, TABLE, batch, "user_id", batch_id, buckets)
+        finally:
+            batch.unpersist()
 
     writer = (running_totals(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -52,8 +57,5 @@ def run_stream_summary(spark: SparkSession, source_dir: str, output: str, checkp
 
 
 def read_stream_summary(spark: SparkSession, output: str) -> DataFrame:
-    table = versioned.read_version(spark, output, spark.createDataFrame(
-        [], STREAM_SUMMARY_SCHEMA).schema)
-    if table is None:
-        return spark.createDataFrame([], STREAM_SUMMARY_SCHEMA)
-    return table
+    schema = spark.createDataFrame([], STREAM_SUMMARY_SCHEMA).schema
+    return BucketStore(spark, output).read(TABLE, schema).drop(BUCKET)
