@@ -34,19 +34,17 @@ def date_parts(df: DataFrame, cols=DATE_COLUMNS) -> DataFrame:
     return df.withColumns(out)
 
 
-def fill_booking_parts(df: DataFrame, col: str = "date_first_booking") -> DataFrame:
+def fill_booking_parts(df: DataFrame, col: str = "date_first_booking", observed: DataFrame | None = None) -> DataFrame:
     """Booking year, month and weekday with missing dates below the observed range.
 
-    A missing year or month becomes the least observed one minus 1 (two
-    scalars fitted in one aggregate); the weekday runs Monday 1 to Sunday 7
-    with 0 for missing.
+    A missing year or month becomes the least observed one minus 1; the weekday runs Monday 1 to
+    Sunday 7 with 0 for missing. ``observed`` has the same dates, if ``df`` is dear to compute.
     """
-    lo = df.agg(F.min(F.year(col)).alias("y"), F.min(F.month(col)).alias("m")).first()
-    fill_year = None if lo["y"] is None else lo["y"] - 1
-    fill_month = None if lo["m"] is None else lo["m"] - 1
+    dates = df if observed is None else observed
+    before = {part: dates.agg(F.min(part(col)) - 1).scalar() for part in (F.year, F.month)}
     return df.withColumns({
-        "year_first_booking": F.coalesce(F.year(col), F.lit(fill_year).cast("int")),
-        "month_first_booking": F.coalesce(F.month(col), F.lit(fill_month).cast("int")),
+        "year_first_booking": F.coalesce(F.year(col), before[F.year]),
+        "month_first_booking": F.coalesce(F.month(col), before[F.month]),
         "weekday_first_booking": F.coalesce(weekday(F.col(col)) + 1, F.lit(0)).cast("int"),
     })
 
@@ -55,8 +53,8 @@ def cap_age(df: DataFrame, col: str = "age", upper: float = bins.AGE_CAP) -> Dat
     return df.withColumn(col, bins.cap(F.col(col), upper))
 
 
-def impute_age(df: DataFrame, col: str = "age", value: float = bins.MEDIAN_AGE) -> DataFrame:
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(float(value))))
+def impute_age(df: DataFrame, col: str = "age", value: float | None = bins.MEDIAN_AGE) -> DataFrame:
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value).cast("double")))
 
 
 def fill_affiliate_tracked(df: DataFrame, value: str = "untracked") -> DataFrame:

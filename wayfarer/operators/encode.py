@@ -55,27 +55,39 @@ class RareValueModel:
         return df.withColumns(out)
 
 
-def fit_rare_values(train: DataFrame, shares: dict[str, float] = RARE_SHARES,
-                    replacement: dict[str, str] = RARE_REPLACEMENT) -> RareValueModel:
-    """Keep values held by at least share x T training rows (T = training rows).
+def frequent_values(df: DataFrame, least: dict[str, float]) -> dict[str, list[str]]:
+    """The values of each column that at least ``least[column]`` rows hold, sorted.
 
-    One unpivot and one aggregation for all columns. A kept value needs
-    share x T rows, so at most 1 / share values per column can be kept: the
-    collected vocabulary is bounded whatever the data size.
+    A sketch of bounded size names the candidates, among them all such values, and only these are
+    counted. So a column with millions of rare values never has all of them grouped. Below one row in
+    5000 the sketch gives no such promise; then every value is counted.
     """
-    cols = list(shares)
+    cols, total = list(least), df.count()
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    values = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+    share = min(least.values()) / max(total, 1) / 2
+    if share >= 1e-4:
+        sketched = df.select(*cols).freqItems(cols, min(share, 1.0))
+        named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_freqItems").alias("values")) for c in cols])
+        named = sketched.select(F.inline(named)).select("column_name", F.explode("values").alias("value"))
+        values = values.join(F.broadcast(named), ["column_name", "value"])
+    thresholds = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(float(least[c])))])
+    kept = (values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") >= F.element_at(thresholds, F.col("column_name"))).collect())
+    return {c: sorted(r["value"] for r in kept if r["column_name"] == c) for c in cols}
+
+
+def fit_rare_values(train: DataFrame, shares: dict[str, float] = RARE_SHARES,
+                    replacement: dict[str, str] = RARE_REPLACEMENT) -> RareValueModel:
+    """Keep values held by at least share x T training rows (T = training rows), at most 1 / share per column."""
     total = train.count()
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                      for c in cols])
-    thresholds = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(shares[c] * total))])
-    kept = (train.select(F.inline(pairs)).where(F.col("value").isNotNull())
-                 .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-                 .where(F.col("n") >= F.element_at(thresholds, F.col("column_name")))
-                 .select("column_name", "value").collect())
-    vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for row in kept:
-        vocab[row["column_name"]].append(row["value"])
-    return RareValueModel({c: sorted(v) for c, v in vocab.items()}, dict(replacement))
+    return fit_rare_counts(train, {c: share * total for c, share in shares.items()}, replacement)
+
+
+def fit_rare_counts(train: DataFrame, least: dict[str, float], replacement: dict[str, str] = RARE_REPLACEMENT
+                    ) -> RareValueModel:
+    """Keep values held by at least a given number of training rows per column."""
+    return RareValueModel(frequent_values(train, least), dict(replacement))
 
 
 # --- one-hot vocabularies ----------------------------------------------------

@@ -78,6 +78,36 @@ def write_submission(spark: SparkSession, data_dir: str, run: int | None = None,
     return rows
 
 
+def blended_scores(scores: DataFrame) -> DataFrame:
+    """(id, probabilities): the plain mean over an id's runs for each class, to nine decimals."""
+    means = F.array(*[F.round(F.avg(F.col("probabilities")[i]), 9) for i in range(len(CLASSES))])
+    return scores.groupBy("id").agg(means.alias("probabilities"))
+
+
+def blend_model_runs(spark: SparkSession, data_dir: str, output: str | None = None, report: str | None = None,
+                     k: int = 5) -> DataFrame:
+    """Rank destinations by the mean of all stored runs and write them as a headed id,country CSV.
+
+    Also writes a table ``report`` with the ranking quality of the blend and of every run on labelled accounts.
+    """
+    scores = _scores(spark, data_dir)
+    blend = write_and_read(spark, blended_scores(scores), "blended_scores")
+    test_ids = tables.test_accounts(spark, data_dir).select("id")
+    rows = metrics.top_k_classes(blend.join(test_ids, "id", "left_semi"), k, keys=("id",))
+    rows = write_and_read(spark, rows, "blended_submission")
+    write_submission_csv(rows, output or new_table_path(spark, "blended_submission_csv"))
+    blend_quality(spark, data_dir, blend, k).write.parquet(report or new_table_path(spark, "blend_quality"))
+    return rows
+
+
+def blend_quality(spark: SparkSession, data_dir: str, blend: DataFrame, k: int = 5) -> DataFrame:
+    """(run, rows, ndcg) of every stored run and of 'blend' on labelled accounts."""
+    runs = _scores(spark, data_dir).select(F.col("run_id").cast("string").alias("run_id"), "id", "probabilities")
+    every = runs.unionByName(blend.select(F.lit("blend").alias("run_id"), "id", "probabilities"))
+    return metrics.ndcg_at_k(metrics.with_truth(every, tables.train_accounts(spark, data_dir)), k).withColumnRenamed(
+        "run_id", "run")
+
+
 def compare_distributions(spark: SparkSession, data_dir: str, run: int | None = None) -> DataFrame:
     """Class shares of one run's submission rows beside the training label shares."""
     sub = submission_rows(spark, data_dir, run)
@@ -221,3 +251,13 @@ SELECT c.country, coalesce(pc.n, 0) AS predicted_count,
        coalesce(coalesce(tc.n, 0) / nullif((SELECT sum(n) FROM tc), 0), 0) AS train_share
 FROM classes c LEFT JOIN pc USING (country) LEFT JOIN tc USING (country)
 """
+
+BLEND_MODEL_RUNS_SQL = """
+WITH c AS (SELECT id, unnest(probabilities) AS p, generate_subscripts(probabilities, 1) AS pos FROM prediction_scores
+           WHERE probabilities IS NOT NULL AND id IN (SELECT id FROM test_accounts)),
+m AS (SELECT id, pos, round(avg(p), 9) AS p FROM c GROUP BY id, pos),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY p DESC, pos DESC) AS rank FROM m)
+SELECT id, rank::INT AS rank,
+       ['AU', 'CA', 'DE', 'ES', 'FR', 'GB', 'IT', 'NDF', 'NL', 'PT', 'US', 'other'][pos] AS country, p AS probability
+FROM r WHERE rank <= 5
+"""
