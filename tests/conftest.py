@@ -31,3 +31,15 @@ def sessions_df(spark):
         full = [tuple(r) + (None,) * (6 - len(r)) + (t,) for r in rows]
         return spark.createDataFrame(full, SESSION_DDL)
     return make
+
+
+@pytest.fixture
+def changed_tables(spark, data_root, tmp_path):
+    """A data folder like sf0.001 in which some tables are replaced or go through a function."""
+    def make(name="data", **changes):
+        for table in ("web_sessions", "train_accounts", "test_accounts", "destinations", "prediction_scores"):
+            rows, change = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet"), changes.get(table)
+            rows = rows if change is None else change(rows) if callable(change) else change
+            rows.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return f"{tmp_path}/{name}"
+    return make

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,22 +61,35 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_funnel(spark: SparkSession, data_dir: str, actions: tuple[str, ...] = FUNNEL) -> DataFrame:
-    """How many labelled accounts get from activity over each of ``actions``, in order, to a booking."""
-    log = tables.sessions(spark, data_dir).select("user_id", "action", "logged_at")
+    """How many labelled accounts get from activity over each of ``actions``, in order, to a booking.
+
+    The log is read once. For each day of a user it is worked out how far the day brings somebody who starts
+    it at any given stage; then the days are put together. So a user with a large part of the log is spread over tasks.
+    """
+    names, stages = F.array(*map(F.lit, actions)), F.sequence(F.lit(0), F.lit(len(actions)))
+    named = F.col("action").isin(*actions)
+    # Actions at the same time count in any order. All other rows only tell that the user was active that day.
+    moments = tables.sessions(spark, data_dir).where(F.col("user_id").isNotNull()).groupBy(
+        "user_id", F.to_date("logged_at").alias("day"), F.when(named, F.col("logged_at")).alias("at")).agg(
+        F.collect_set(F.when(named, F.col("action"))).alias("done"))
+
+    def after_moment(stage, moment):
+        return F.aggregate(F.sequence(F.lit(0), F.lit(len(actions) - 1)), stage, lambda s, i: F.when(
+            (s == i) & F.array_contains(moment["done"], names[i]), i + 1).otherwise(s))
+
+    days = moments.groupBy("user_id", "day").agg(F.array_sort(F.collect_list(F.struct("at", "done"))).alias("moments"))
+    days = days.select("user_id", "day", F.transform(stages, lambda s: F.aggregate("moments", s, after_moment)).alias("leads"))
+    users = days.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("day", "leads"))).alias("days")).select(
+        "user_id", F.aggregate("days", F.lit(0), lambda s, day: day["leads"][s]).alias("reached"))
+
     accounts = tables.train_accounts(spark, data_dir).select(F.col("id").alias("user_id"), "country_destination")
-    stages = [("active", accounts.join(log, "user_id", "left_semi"))]
-    reached = accounts.select("user_id", F.lit(None).cast("timestamp_ntz").alias("since"))
-    for action in actions:
-        later = log.where(F.col("action") == action).join(reached, "user_id").where(
-            "since is null or logged_at >= since")
-        reached = later.groupBy("user_id").agg(F.min("logged_at").alias("since"))
-        stages.append((action, reached))
-    stages.append(("booked", accounts.where("country_destination <> 'NDF'").join(reached, "user_id", "left_semi")))
-    counts = reduce(DataFrame.unionByName, [
-        found.agg(F.count("*").alias("accounts")).select(F.lit(i).alias("stage"), F.lit(name).alias("name"), "accounts")
-        for i, (name, found) in enumerate(stages)])
-    before = F.lag("accounts").over(Window.partitionBy().orderBy("stage"))
-    return counts.withColumn("share_of_previous", F.when(before > 0, F.col("accounts") / before))
+    booked = (F.col("reached") == len(actions)) & (F.col("country_destination") != "NDF")
+    counts = [("active", F.count("*")), *[(a, F.count_if(F.col("reached") > i)) for i, a in enumerate(actions)],
+              ("booked", F.count_if(booked))]
+    rows = F.array(*[F.struct(F.lit(i).alias("stage"), F.lit(name).alias("name"), n.alias("accounts"),
+                              (F.try_divide(n, counts[i - 1][1]) if i else F.lit(None).cast("double")).alias("share_of_previous"))
+                     for i, (name, n) in enumerate(counts)])
+    return accounts.join(users, "user_id").agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def booking_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
