@@ -31,8 +31,8 @@ ESCAPE, UNESCAPE = re.compile(r"([<\[])(\\*)" + CONTROL), re.compile(r"([<\[])\\
 TURN_TEXT = re.compile(r"<\|turn\|>([^\n]*)\n(.*?)<\|end\|>\n", re.S)
 
 
-def fingerprint(record: Any) -> str:
-    """A hash of the sorted paths of all nested fields, whatever their values and order."""
+def field_paths(record: Any) -> set[str]:
+    """The paths of all nested fields, whatever their values and order."""
     paths = set()
 
     def walk(value: Any, path: str) -> None:
@@ -47,6 +47,11 @@ def fingerprint(record: Any) -> str:
             paths.add(path)
 
     walk(record, "")
+    return paths
+
+
+def fingerprint(paths: set[str]) -> str:
+    """A hash of sorted field paths."""
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
@@ -59,7 +64,7 @@ def example(layout: dict[str, Any], empty: bool = False) -> dict[str, Any]:
 
 def mappings(layouts: list[dict[str, Any]]) -> dict[str, dict[str, Any]]:
     """The layout for each fingerprint; a list without turns has one of its own."""
-    return {fingerprint(example(x, empty)): x for x in layouts for empty in (False, True)}
+    return {fingerprint(field_paths(example(x, empty))): x for x in layouts for empty in (False, True)}
 
 
 def canonical_turns(record: dict[str, Any], layout: dict[str, Any]) -> list[tuple[str, str]]:
@@ -113,13 +118,15 @@ def format_conversations(records: DataFrame, layouts: list[dict[str, Any]] | Non
                          id_col: str = "conv_id", record_col: str = "record") -> DataFrame:
     """Format JSON records of any known layout.
 
-    The fingerprint of a record's nested field paths picks its layout. Returns id, layout (the
+    The fingerprint of a record's nested field paths picks its layout; fields that no layout
+    uses don't count. Returns id, layout (the
     fingerprint), ``formatted`` and ``loss_mask``: begin and end, in characters, of each
     assistant text. A record of an unknown layout, broken JSON or null gives null for these two,
     so no record is lost and its layout can be added. Null roles and texts are empty, repeated
     ids stay apart, and a record without turns is an empty text.
     """
     known = mappings(layouts or LAYOUTS)
+    used = set().union(*[field_paths(example(x)) for x in layouts or LAYOUTS])
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -129,7 +136,10 @@ def format_conversations(records: DataFrame, layouts: list[dict[str, Any]] | Non
                     record = json.loads(text)
                 except (TypeError, ValueError):
                     record = None
-                mark = fingerprint(record)
+                paths = field_paths(record)
+                mark = fingerprint(paths & used)
+                if mark not in known:
+                    mark = fingerprint(paths)
                 turns = format_turns(canonical_turns(record, known[mark])) if mark in known else (None, None)
                 rows.append((number, mark, *turns))
             yield pd.DataFrame(rows, columns=["id", "layout", "formatted", "loss_mask"])

@@ -80,7 +80,7 @@ class SeedTable:
             stop = int(gains.argmax())
             begin = int(score[:stop + 1].argmin())
             matched = int(equal[begin:stop].sum())
-            if matched >= self.min_matched and matched > best.get(item, (0, 0, 0))[2]:
+            if matched >= min(self.min_matched, -(-3 * len(passage) // 4)) and matched > best.get(item, (0, 0, 0))[2]:
                 best[item] = start + begin, stop - begin, matched
         return [(item, *found) for item, found in best.items()]
 
@@ -91,8 +91,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     Seeds are hashes of five words out of eight, so they survive replaced words in between. A
     document's seeds are looked up among those of the benchmark, and around each hit both texts
-    are compared word by word. A passage counts if at least ``min_matched`` words are equal and
-    over two thirds of any part of it. The benchmark is sent to tasks in passes of PASS_BYTES of
+    are compared word by word. A passage counts if at least ``min_matched`` words are equal, or three
+    quarters of a shorter item, and over two thirds of any part of it. The benchmark is sent to tasks in passes of PASS_BYTES of
     text, each over all documents, so it may be of any size.
 
     Returns one row per document and item with its longest passage: id, text_hash, item id,

@@ -25,6 +25,7 @@ CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset"
 SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 SPACE = re.compile(r"\s+")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Kinds of page parts: the tags and the attribute words that usually mark them.
 KINDS = {
@@ -34,7 +35,7 @@ KINDS = {
     "footer": ("footer", "footer copyright legal colophon bottom"),
     "side": ("aside", "sidebar aside widget related recommended trending popular complementary rail more"),
     "notice": ("dialog", "cookie cookies consent gdpr notice alert modal popup overlay newsletter subscribe signup"),
-    "advert": ("ins", "ad ads advert advertisement adsense sponsor sponsored promo promotion"),
+    "advert": ("", "adsbygoogle ad ads advert advertisement adsense sponsor sponsored promo promotion"),
     "form": ("form fieldset", "form search login contact"),
     "share": ("", "share sharing social follow"),
     "comment": ("", "comment comments reply replies discussion disqus respond"),
@@ -51,7 +52,8 @@ class Node:
     def __init__(self, tag: str, attributes: str, parent: Node | None, text: str = ""):
         self.tag, self.parent, self.text, self.children = tag, parent, text, []
         self.kinds = {TAGS[tag]} if tag in TAGS else set()
-        for value in ATTRIBUTE.findall(attributes) if attributes else ():
+        # A heading is named for what it says, so that links can point to it.
+        for value in ATTRIBUTE.findall(attributes) if attributes and tag not in HEADINGS else ():
             # The last known word of a name says what the part is, as in "post-footer".
             for name in value.split():
                 words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
@@ -306,7 +308,15 @@ def main_texts(pages: list[str], trees: BoostedTrees) -> list[str]:
         kept = choose(nodes, score)
         if not kept.any():
             kept = choose(nodes, np.ones(len(nodes)))
-        pieces = [unescape(n.text) if not n.tag else "" if n.tag in INLINE else " " for n, k in zip(nodes, kept) if k or n.tag]
+        pieces, blocks, last = [], {}, None
+        for n, k in zip(nodes, kept):
+            # The block around a node; text of another block than the text before it is parted from that.
+            blocks[id(n)] = block = blocks[id(n.parent)] if n.parent and (not n.tag or n.tag in INLINE) else id(n)
+            if n.tag:
+                pieces.append("" if n.tag in INLINE else " ")
+            elif k:
+                pieces.append(unescape(n.text) if block == last else " " + unescape(n.text))
+                last = block
         texts.append(SPACE.sub(" ", "".join(pieces)).strip())
     return texts
 

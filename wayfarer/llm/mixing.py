@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.units import WORD
-from wayfarer.session import new_table_path
+from wayfarer.session import materialize, new_table_path
 
 BLOCKS = 1024
+SHARD_WORDS = 20_000_000
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (5, 2, 1),
@@ -78,13 +79,14 @@ def draw_counts(sizes: np.ndarray, target: float, random: np.random.Generator) -
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: tuple[int, ...] = (5, 2, 1), ratio: float = 1.5, most: float = 2.0,
-             shards: int = 16, seed: int = 17) -> DataFrame:
+             shards: int | None = None, seed: int = 17) -> DataFrame:
     """Which output shards take each row, so that every source nears its target.
 
     A hash deals the rows of a source to BLOCKS blocks, so a source of any size is planned from
     as many totals. `draw_counts` says how often each block is taken, `split_quotas` how many of
     a source's blocks each shard gets, and a random order of the drawn blocks which ones. The
-    driver holds one row per source, never more.
+    driver holds one row per source, never more. Unless given, the number of shards follows the words of the
+    mix, SHARD_WORDS for each.
 
     Returns id, size (words; 0 for a null text), source, source_size, target, block and
     ``shards``: a list with one entry for each time the row is taken. Documents stay whole, so a
@@ -103,6 +105,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("size"))
     sizes = {r.source: r.size_ for r in blocks.groupBy("source").agg(F.sum("size").alias("size_")).collect()}
     targets = source_targets(sizes, weights, ratio, most)
+    shards = shards or max(16, -(-int(sum(targets.values())) // SHARD_WORDS))
 
     def random_for(name: str | None, step: int) -> np.random.Generator:
         return np.random.default_rng([seed, step, name is None, zlib.crc32((name or "").encode())])
@@ -134,17 +137,20 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     return rows.join(dealt, same).select("id", "size", rows["source"], "source_size", "target", rows["block"], "shards")
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", shards: int = 16, seed: int = 17, **options) -> DataFrame:
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", shards: int | None = None, seed: int = 17, **options
+                  ) -> DataFrame:
     """The mixed rows themselves, once for each time they are taken, shuffled inside each shard.
 
-    Keeps the columns of ``docs``. Rows that repeat an id are taken as often as that id.
+    Each shard is one partition, so written files keep to the quotas. Keeps the columns of
+    ``docs``. Rows that repeat an id are taken as often as that id.
     """
-    plan = plan_mix(docs, id_col, shards=shards, seed=seed, **options).select("id", "shards").dropDuplicates(["id"])
+    plan = materialize(plan_mix(docs, id_col, shards=shards, seed=seed, **options).select("id", "shards").dropDuplicates(["id"]))
+    shards = shards or 1 + (plan.agg(F.max(F.array_max("shards"))).first()[0] or 0)
     mixed = docs.join(plan.withColumnsRenamed({"id": "_mix_id", "shards": "_mix_shards"}),
                       docs[id_col].eqNullSafe(F.col("_mix_id")))
     order = F.xxhash64("_mix_id", "_mix_shard", F.lit(seed))
-    return mixed.withColumn("_mix_shard", F.explode("_mix_shards")).repartitionByRange(
-        shards, "_mix_shard", order).sortWithinPartitions("_mix_shard", order).select(*[docs[c] for c in docs.columns])
+    return mixed.withColumn("_mix_shard", F.explode("_mix_shards")).repartitionById(
+        shards, F.col("_mix_shard")).sortWithinPartitions(order).select(*[docs[c] for c in docs.columns])
 
 
 def mixed_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,22 +58,37 @@ def encoder(model: bytes) -> Callable[[list[str]], list[np.ndarray]]:
     opens = np.zeros(tokenizer.get_vocab_size(), bool)
     opens[[i for token, i in tokenizer.get_vocab().items() if token[0] in BLANKS]] = True
 
-    def learn(units: list[str]) -> list[np.ndarray]:
+    def learn(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Where white space meets white space a word cannot be encoded alone: -1 marks those.
-        odd = [u in ("", " ", "\n") or bool(ANY_WHITE.search(u[1:])) or ANY_WHITE.match(u) and u[0] not in " \n"
-               for u in units]
-        plain = ["\n" + u[1:] if u[:1] == " " else u if u[:1] == "\n" else " " + u for u, o in zip(units, odd) if not o]
+        odd = {i for i, u in enumerate(units) if u in ("", " ", "\n")}
+        # Other white space is rare, so all units are searched for it at once.
+        joined = "\0".join(units)
+        if ANY_WHITE.search(joined.replace(" ", "").replace("\n", "")):
+            odd.update(i for i, u in enumerate(units)
+                       if ANY_WHITE.search(u[1:]) or ANY_WHITE.match(u) and u[0] not in " \n")
+        plain = units if not odd else [u for i, u in enumerate(units) if i not in odd]
+        plain = ["\n" + u[1:] if u[0] == " " else u if u[0] == "\n" else " " + u for u in plain]
         # Many words are encoded in one call and told apart by the white space in front of each.
         groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
-        found = []
+        values, sizes = [], []
         for group, x in zip(groups, ids(["".join(g) for g in groups])):
             x = np.array(x, np.int32)
-            at = np.flatnonzero(opens[x]).tolist()
-            found += [x[a:b] for a, b in zip(at, [*at[1:], len(x)])] if len(at) == len(group) else [WHOLE] * len(group)
-        rest = iter(found)
-        words = [WHOLE if o else next(rest) for o in odd]
+            at = np.flatnonzero(opens[x])
+            fits = len(at) == len(group)
+            values.append(x if fits else np.repeat(WHOLE, len(group)))
+            sizes.append(np.diff(at, append=len(x)) if fits else np.ones(len(group), np.int64))
+        values, sizes = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (values, sizes))
+        if odd:
+            places = np.array(sorted(odd))
+            before = np.concatenate([[0], np.cumsum(sizes)])[places - np.arange(len(places))]
+            values = np.insert(values, before, WHOLE[0])
+            sizes = np.insert(sizes, places - np.arange(len(places)), 1)
         # The line feed before the first word of a text was only put there for this.
-        return [x[1:] if u[:1] == " " and x is not WHOLE else x for u, x in zip(units, words)]
+        first = np.array([i for i, u in enumerate(units) if u[:1] == " " and i not in odd], int)
+        starts = (np.cumsum(sizes) - sizes)[first]
+        first, starts = first[values[starts] != WHOLE[0]], starts[values[starts] != WHOLE[0]]
+        sizes[first] -= 1
+        return np.delete(values, starts).astype(np.int32), sizes
 
     codes = Codes(learn)
 

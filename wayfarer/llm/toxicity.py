@@ -88,7 +88,7 @@ class Decoder:
 class Words(dict):
     """For each word the features it has, once restored."""
 
-    def __init__(self, decoder: Decoder, features: frozenset[str] | None, limit: int = 1_000_000):
+    def __init__(self, decoder: Decoder, features: frozenset[str] | None, limit: int = 300_000):
         self.decoder, self.features, self.limit = decoder, features, limit
 
     def __missing__(self, word: str) -> frozenset[str]:
@@ -152,7 +152,8 @@ def train(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_co
 
     Letter statistics come from all ``docs``. Labelled texts are restored, and letter groups that
     occur in toxic texts far beyond chance, and mostly there, become features. Near copies count
-    once, so that the other words of a copied toxic text do not look telling. Without toxic rows
+    once, so that the other words of a copied toxic text do not look telling. A text without any
+    telling word scores below one half, however many labelled texts are toxic; without toxic rows
     every text gets the same low score.
     """
     counts = letter_counts(docs, text_col)
@@ -187,13 +188,14 @@ def train(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_co
     surprise = F.col("n") * (p * F.log(p / share) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - share))).otherwise(0))
     telling = sample.mapInPandas(grams, "gram string, t long, n long").groupBy("gram").agg(
         F.sum("t").alias("t"), F.sum("n").alias("n")).where((p > 0.8) & (surprise > 14))
-    features = frozenset(r.gram for r in telling.orderBy(F.desc(surprise), "gram").limit(20_000).collect())
+    features = frozenset(r.gram for r in telling.select("gram").collect())
 
     model = ToxicityModel(counts, features, [])
     hits = F.pandas_udf(lambda t: t.map(lambda x: min(model.hits(x), 4)), "int")
     seen = {r.hits: r for r in sample.select(hits("text").alias("hits"), "toxic").groupBy("hits").agg(
         F.sum("toxic").alias("t"), F.count("*").alias("n")).collect()}
     scores = [(seen[k].t + share) / (seen[k].n + 1) if k in seen else 0.0 for k in range(5)]
+    scores[0] = min(scores[0], 0.49)
     return ToxicityModel(counts, features, np.maximum.accumulate(scores).tolist())
 
 

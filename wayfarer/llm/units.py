@@ -62,11 +62,12 @@ class Fresh(dict):
 class Codes:
     """Numbers distinct strings as they come and keeps a flat array of values for each.
 
-    ``learn`` turns a list of new strings into one integer array each. The table is emptied
-    when it outgrows ``limit`` strings, which costs time but never changes a result.
+    ``learn`` turns a list of new strings into all their values in a row and how many each has. The
+    table is emptied when it outgrows ``limit`` strings. That bounds a task's memory and never changes a
+    result; it costs little time, because most strings of a large table are rare ones that don't come again.
     """
 
-    def __init__(self, learn: Callable[[list], Iterable], limit: int = 1_000_000):
+    def __init__(self, learn: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.learn, self.limit = learn, limit
         self.clear()
 
@@ -81,11 +82,10 @@ class Codes:
             self.clear()
         codes = np.fromiter(map(self.code.__getitem__, units), np.int64, len(units))
         if self.code.new:
-            found = [np.asarray(x, np.int32) for x in self.learn(self.code.new)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            values, sizes = self.learn(self.code.new)
             self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.values = np.concatenate([self.values, *found])
+            self.values = np.concatenate([self.values, values])
             self.code.new = []
         return codes
 
