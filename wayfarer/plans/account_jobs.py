@@ -581,14 +581,13 @@ def destination_distance_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per destination beside its distance and language distance from the home market.
 
     Only labels present in the destinations table count (no-booking and 'other'
-    have no geography). The destination table has one row per country, so it
-    is broadcast.
+    have no geography); a destination without bookings stays, with 0.
     """
     from pyspark.sql import Window
     dest = tables.read_table(spark, data_dir, "destinations")
     booked = (tables.train_accounts(spark, data_dir).groupBy("country_destination")
               .agg(F.count(F.lit(1)).alias("bookings")))
-    joined = booked.join(F.broadcast(dest), "country_destination")
+    joined = dest.join(booked, "country_destination", "left").fillna(0, ["bookings"])
     return joined.select(
         F.col("country_destination").alias("country"), "bookings",
         (F.col("bookings") / F.sum("bookings").over(Window.partitionBy())).alias("share"),
@@ -610,10 +609,10 @@ def booking_rate_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DESTINATION_DISTANCE_MIX_SQL = """
-SELECT d.country_destination AS country, count(*) AS bookings,
-       count(*) / sum(count(*)) OVER () AS share, d.distance_km, d.destination_language,
+SELECT d.country_destination AS country, count(t.id) AS bookings,
+       count(t.id) / sum(count(t.id)) OVER () AS share, d.distance_km, d.destination_language,
        d.language_levenshtein_distance AS language_distance
-FROM train_accounts t JOIN destinations d USING (country_destination)
+FROM destinations d LEFT JOIN train_accounts t USING (country_destination)
 GROUP BY d.country_destination, d.distance_km, d.destination_language, d.language_levenshtein_distance
 """
 
