@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from wayfarer.llm.units import slices
 
@@ -110,7 +111,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     found = spark.createDataFrame([], schema)
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
-        names = pa.array([r.item for r in part])
+        names = pa.array([r.item for r in part], to_arrow_type(benchmark.schema[item_col].dataType))
         shared = spark.sparkContext.broadcast([bytes(r.text) for r in part])
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
