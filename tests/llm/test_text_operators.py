@@ -165,9 +165,10 @@ def test_toxicity_sees_through_disguise(spark, docs):
     texts = [t + (" zorbag" if i % 4 == 0 else "") for i, t in enumerate(sentences(400, 7))]
     labels = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
     model = toxicity.toxicity_model(docs(texts), labels)
-    checked = docs(["you zorbag", "you z0rb4g", "z o r b a g", "zorrrrbag", "hello there", None, ""])
+    checked = docs(["you zorbag", "you z0rb4g", "z o r b a g", "zorrrrbag", "you zorb ag", "the z  0 r\nb a g with", "hello there",
+                    None, "", "it was to be as in the " * 20_000])
     scores = [r[0] for r in checked.orderBy("doc_id").select(model.score(F.col("text"))).collect()]
-    assert [s >= 0.5 for s in scores] == [True] * 4 + [False] * 3
+    assert [s >= 0.5 for s in scores] == [True] * 6 + [False] * 4
 
 
 def test_main_text_of_unseen_layouts(spark):

@@ -20,12 +20,15 @@ from wayfarer.session import materialize
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
         "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "¡": "i"}
 LETTERS = " abcdefghijklmnopqrstuvwxyz"
-# Log-probabilities of the channel: a letter stays, becomes a sign, is repeated, or gets a mark after it.
-STAYS, SIGN, REPEATED, MARK = np.log([0.9, 0.04, 0.03, 0.03])
+# Log-probabilities of the channel: a letter stays, becomes a sign, is repeated, or gets a mark or a blank after it.
+STAYS, SIGN, REPEATED, MARK, BLANK = np.log([0.88, 0.04, 0.03, 0.03, 0.02])
 # Words worth decoding: signs or digits between letters, or a letter three times in a row.
 DISGUISED = re.compile(r"[^\W\d_].*[\d\W_].*[^\W\d_]|[\d@$!|+(€¡].*[^\W\d_]{2}|[^\W\d_]{2}.*[\d@$|+(€]|([^\W\d_])\1\1", re.S)
-# Single characters in a row: a word written with blanks between its letters.
-SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
+# Short pieces in a row, among which may be a word written with blanks inside.
+PIECES = re.compile(r"(?<!\S)\S{1,4}(?:\s+\S{1,4}(?!\S))+")
+# A piece looks broken off if fewer words than this share end after its last two letters.
+BROKEN = 0.02
+EDGES = ".,;:!?\"'()|*#%&$ "
 GRAMS = (4, 5, 6)
 NONE: frozenset[str] = frozenset()
 
@@ -52,37 +55,57 @@ def letter_counts(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 class Decoder:
-    """Finds the likeliest plain word behind a disguised one, by Viterbi search over its letters."""
+    """Finds the likeliest plain text behind a disguised one, by Viterbi search over its letters.
+
+    A blank either parts two words or was put inside one, whichever suits the letters around it. Between
+    two single characters it is taken for one put inside, unless the letters speak against that.
+    """
 
     def __init__(self, counts: np.ndarray):
         self.logp = np.log((counts + 0.1) / (counts + 0.1).sum(axis=2, keepdims=True))
 
-    def __call__(self, word: str) -> str:
-        # Best score and text for each state, the last two letters. 0 is the blank in front.
-        states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    def is_broken(self, piece: str) -> bool:
+        """Whether words hardly ever end as this piece does."""
+        a, b = (LETTERS.find(c) for c in f"  {piece}"[-2:])
+        return a >= 0 and b > 0 and self.logp[a, b, 0] < np.log(BROKEN)
+
+    def __call__(self, text: str) -> str:
+        # Best score and path for each state, the last two letters. 0 is the blank in front. A path
+        # is its last letters and the path before them, so long texts take no longer per letter.
+        states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         before = ""
-        for c in word:
-            moves: dict[tuple[int, int], tuple[float, str]] = {}
+        for at, c in enumerate(text):
+            moves: dict[tuple[int, int], tuple[float, tuple]] = {}
 
-            def move(state: tuple[int, int], score: float, text: str) -> None:
+            def move(state: tuple[int, int], score: float, path: tuple) -> None:
                 if state not in moves or moves[state][0] < score:
-                    moves[state] = score, text
+                    moves[state] = score, path
 
             plain = LETTERS.find(c) if c != " " else -1
-            for (a, b), (score, text) in states.items():
+            spelled = at > 0 and text[max(0, at - 2):at - 1] in ("", " ") and text[at + 2:at + 3] in ("", " ")
+            parts, inside = (BLANK, STAYS) if spelled else (STAYS, BLANK)
+            for (a, b), (score, path) in states.items():
                 if plain > 0:
-                    move((b, plain), score + STAYS + self.logp[a, b, plain], text + c)
+                    move((b, plain), score + STAYS + self.logp[a, b, plain], (path, c))
                 for letter in LEET.get(c, ""):
                     i = LETTERS.index(letter)
-                    move((b, i), score + SIGN + self.logp[a, b, i], text + letter)
+                    move((b, i), score + SIGN + self.logp[a, b, i], (path, letter))
                 if c == before:
-                    move((a, b), score + REPEATED, text)
-                if not c.isalpha():
-                    move((a, b), score + MARK - (6 if c in LEET else 1), text)
+                    move((a, b), score + REPEATED, path)
+                if c == " ":
+                    move((b, 0), score + parts + self.logp[a, b, 0], (path, c))
+                    move((a, b), score + inside, path)
+                elif not c.isalpha():
+                    move((a, b), score + MARK - (6 if c in LEET else 1), path)
                 elif plain < 0:  # a letter outside the model keeps its place
-                    move((b, 0), score + STAYS - 3, text + c)
+                    move((b, 0), score + STAYS - 3, (path, c))
             states, before = moves, c
-        return max(((score + self.logp[a, b, 0], text) for (a, b), (score, text) in states.items()), default=(0, ""))[1]
+        path = max(((score + self.logp[a, b, 0], path) for (a, b), (score, path) in states.items()), key=lambda x: x[0])[1]
+        letters = []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 class Words(dict):
@@ -90,11 +113,12 @@ class Words(dict):
 
     def __init__(self, decoder: Decoder, features: frozenset[str] | None, limit: int = 300_000):
         self.decoder, self.features, self.limit = decoder, features, limit
+        self.broken: dict[str, bool] = {}
 
     def __missing__(self, word: str) -> frozenset[str]:
         if len(self) > self.limit:
             self.clear()
-        plain = word.strip(".,;:!?\"'()|*#%&$ ")
+        plain = word.strip(EDGES)
         if DISGUISED.search(plain):
             plain = self.decoder(plain)
         grams = {plain[i:i + k] for k in GRAMS for i in range(len(plain) - k + 1)}
@@ -107,9 +131,19 @@ class Words(dict):
         """Features of each distinct word of a text, for words that have any."""
         text = text.lower()
         words = set(text.split())
-        words.update(m.group().replace(" ", "") for m in SPACED.finditer(text))
+        for run in PIECES.findall(text):
+            pieces = run.split()
+            if any(map(self.is_broken, pieces[:-1])):
+                words.update(self.decoder(" ".join(pieces)).split())
         return [x for x in map(self.__getitem__, words) if x]
 
+    def is_broken(self, piece: str) -> bool:
+        if piece not in self.broken:
+            if len(self.broken) > self.limit:
+                self.broken.clear()
+            self.broken[piece] = self.decoder.is_broken(piece.strip(EDGES))
+        return self.broken[piece]
+
 
 def _signature(text: str, seed: int) -> int:
     """Smallest hash of three words in a row; near copies mostly share it."""
