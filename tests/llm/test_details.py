@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from wayfarer.llm import chat_format, decontamination, main_text, mixing
+from wayfarer.llm import chat_format, decontamination, jaccard_join, main_text, mixing
 
 
 def test_short_benchmark_items_are_found(spark, docs):
@@ -37,3 +37,15 @@ def test_blocks_are_parted_and_headings_stay():
     keep_all = main_text.BoostedTrees(rounds=0).fit(np.zeros((1, 1)), np.zeros(1))
     html = "<article><p>One.</p>Two <h2 id='related'>Th<b>re</b>e</h2><ins>Four</ins><br>five</article>"
     assert main_text.main_texts([html], keep_all) == ["One. Two Three Four five"]
+
+
+def test_near_duplicates_with_repeated_ids(docs):
+    text, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("first", "second"))
+    table = docs([text, f"{text} more", other, None, " "]).unionByName(docs([text])).unionByName(
+        docs(["", other + " end"])).unionByName(docs([None, None, text]).withColumn("doc_id", F.lit(None).cast("long")))
+    # Id 0 comes twice with one text and once with an empty one; id 1 has near copies of two groups.
+    kept = jaccard_join.without_near_duplicates(table)
+    assert kept.columns == table.columns
+    found = Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    assert found == Counter([(0, text), (0, ""), (1, other + " end"), (3, None), (4, " "), (None, None), (None, None), (None, text)])
+    assert jaccard_join.without_near_duplicates(table.limit(0)).count() == 0

@@ -62,19 +62,20 @@ def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Key and size of each row's set, and as rows without id the shingles that many sets share."""
-    names, seen, kind = ["id", "key", "n", "frequent"], [], None
+    names, seen, kind = ["id", "text_hash", "key", "n", "frequent"], [], None
 
     def frequent() -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(seen), return_counts=True)
         found, counts = found[counts > 2], counts[counts > 2]
-        return pa.RecordBatch.from_arrays([pa.nulls(len(found), kind), pa.array(found.view(np.int64)),
-                                           pa.array(counts), pa.array([True] * len(found), pa.bool_())], names)
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(found), kind), pa.nulls(len(found), pa.int64()), pa.array(found.view(np.int64)), pa.array(counts),
+             pa.array([True] * len(found), pa.bool_())], names)
 
     for batch, sets in sets_of(batches):
         kind = batch.column("id").type
         keys = pa.array([set_key(s) for s in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), keys, pa.array([*map(len, sets)], pa.int64()),
-                                          pa.array([False] * len(sets))], names)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), keys,
+                                          pa.array([*map(len, sets)], pa.int64()), pa.array([False] * len(sets))], names)
         seen += sets
         if sum(map(len, seen)) > 8_000_000:
             yield frequent()
@@ -118,17 +119,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     link between groups is lost. What a set shares with a leader that it hardly meets stands late
     among its indexed shingles, so between clusters only the early ones of the smaller set count.
 
-    Returns id, n_shingles and component_id: the smallest id of the group. A null or blank text
-    has no shingles and is a group of its own, whose component_id is its id. Null ids are
-    ignored as the smallest one; repeated ids each give a row; an empty table gives none.
+    Returns id, text_hash, n_shingles, component_id (the smallest id of the group) and kept: whether the row
+    stands for its group. If that id repeats with other texts, one text is kept; equal rows are all marked. A
+    null or blank text has no shingles and is a group of its own, whose component_id is its id. Null
+    ids are ignored as the smallest one and kept; repeated ids each give a row; an empty table gives none.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     path = new_table_path(spark, "shingle_sets")
-    texts.mapInArrow(_summaries, f"id {kind}, key long, n long, frequent boolean").write.parquet(path)
+    texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _summaries, f"id {kind}, text_hash long, key long, n long, frequent boolean").write.parquet(path)
     summaries = spark.read.parquet(path)
-    rows = summaries.where("not frequent").select("id", "key", "n")
+    rows = summaries.where("not frequent").select("id", "text_hash", "key", "n")
     lists = _shared_lists(spark, texts, summaries)
 
     # The leader of a list is its set with the longest other lists: the original among its copies.
@@ -160,11 +163,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(_cluster_links(sets, clusters.join(sizes, "key")).unionByName(_verified(sets, crossing)))
 
     named = rows.join(groups, rows["key"] == groups["node"], "left").select(
-        "id", "key", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("group"))
+        "id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("group"))
     named = materialize(named)
-    first = named.where("n > 0").groupBy("group").agg(F.min("id").alias("first"))
+    first = named.where("n > 0 and id is not null").groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias("first"))
     return named.join(first, "group", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first", "id").alias("component_id"), "key")
+        F.col("id").alias(id_col), "text_hash", F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id"),
+        (F.col("id").isNull() | F.coalesce(F.struct("id", "text_hash") == F.col("first"), F.lit(True))).alias("kept"))
 
 
 def _frequent_pairs(pairs: DataFrame, parts: int = 1, early: bool = False, long_lists: bool = False) -> DataFrame:
@@ -356,14 +360,19 @@ def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("key")
+    found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
-    Rows with a null id stay.
+    Rows are told apart by id and text, so a document stays if only another one with its id is a near
+    copy. Of rows that repeat both, one stays. Rows with a null id, a null text or a blank one all stay.
     """
-    found = near_duplicates(docs, id_col)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    found = near_duplicates(docs, id_col, text_col).where((F.col("n_shingles") > 0) & F.col(id_col).isNotNull())
+    marked = found.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.first("kept").alias("_kept"), F.count("*").alias("_rows")).where("not _kept or _rows > 1")
+    same = (docs[id_col] == F.col("_id")) & (F.xxhash64(docs[text_col].cast("binary")) == F.col("_hash"))
+    repeated = docs.join(marked.where("_kept"), same, "left_semi").dropDuplicates([id_col, text_col])
+    return docs.join(marked, same, "left_anti").unionByName(repeated)
