@@ -131,9 +131,10 @@ class Words(dict):
         """Features of each distinct word of a text, for words that have any."""
         text = text.lower()
         words = set(text.split())
-        for run in PIECES.findall(text):
+        broken = {w for w in words if len(w) < 5 and self.is_broken(w)}
+        for run in PIECES.findall(text) if broken else ():
             pieces = run.split()
-            if any(map(self.is_broken, pieces[:-1])):
+            if not broken.isdisjoint(pieces[:-1]):
                 words.update(self.decoder(" ".join(pieces)).split())
         return [x for x in map(self.__getitem__, words) if x]
 
