@@ -76,3 +76,13 @@ def test_stream_summary_survives_restart_and_takes_new_rows(spark, batches, tmp_
     expected = whole.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count("*").alias("action_count"), F.max("logged_at").alias("last_logged_at"))
     assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=8).select(F.sha2(F.col("id").cast("string"), 256).alias("x"), F.lit(0).alias("bucket"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        written = BucketStore(spark, str(tmp_path), 0).rewrite("t", rows, [0])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(written.inputFiles()) > 1 and written.distinct().count() == 100_000
