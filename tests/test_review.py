@@ -54,3 +54,9 @@ def test_exchanged_values_stay_the_same_as_a_whole(spark):
     moved = [r for r in first if r["moved"] == "x"]
     assert sorted(r["x"] for r in moved) == list(range(100)) and all(str(r["x"]) != r["id"] for r in moved)
     assert all(str(r["x"]) == r["id"] for r in first if r["moved"] != "x")
+
+
+def test_all_exchanged_copies_come_from_one_plan(spark, capsys):
+    rows = spark.range(20).select(F.col("id").cast("string"), F.col("id").alias("x"), F.lit(1).alias("c"))
+    exchange_each(rows, ["x", "c"], "id", 3, "moved").explain()
+    assert "Union" not in capsys.readouterr().out
