@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from wayfarer.operators import clean, summary
+from wayfarer.operators import activity, clean, summary
 
 
 def _col(df, name, order=("user_id", "secs_elapsed")):
@@ -76,3 +76,11 @@ def test_summary_same_after_repartition(sessions_df):
     a = sorted(summary.session_summary(clean.clean_sessions(df)).collect())
     b = sorted(summary.session_summary(clean.clean_sessions(df.repartition(5))).collect())
     assert a == b
+
+
+def test_filled_counts_are_no_more_than_the_counts(sessions_df):
+    rows = [("u", "a", "x", "d", "dev", 1.0), ("u", "a", None, "e", "dev", 2.0), ("u", "b", None, None, "dev", None)]
+    counts = activity.activity_counts(sessions_df(rows))
+    filled = activity.filled_by_user(counts).orderBy("action", "action_detail").collect()
+    assert [(r["action_type"], r["action_detail"], r["count"], r["untimed"]) for r in filled] == [
+        ("x", "d", 1, 0), ("x", "e", 1, 0), (None, None, 1, 1)]
