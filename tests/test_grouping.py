@@ -7,7 +7,8 @@ from wayfarer.operators import activity, clean, summary
 from wayfarer.operators.grouping import per_user
 
 
-@pytest.mark.parametrize("rollup", [clean.fill_counts, summary.distinct_counts_per_user, activity.activity_counts])
+@pytest.mark.parametrize("rollup", [clean.fill_counts, summary.distinct_counts_per_user, activity.activity_counts,
+                                    summary.most_frequent_per_user])
 def test_users_meet_before_they_are_grouped(sessions_df, rollup):
     plan = rollup(sessions_df([("u", "a"), ("v", "b")]))._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [user_id" in plan
