@@ -34,13 +34,14 @@ def running_totals(stream: DataFrame) -> DataFrame:
 
 
 def run_stream_summary(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True, buckets: int = 64):
+                       max_bytes_per_trigger: int = 2**30, available_now: bool = True, buckets: int = 64):
     """Start (or resume) the streaming job; with ``available_now`` it stops when caught up.
 
-    Returns the ``StreamingQuery``.
+    Each micro-batch rewrites the buckets of its users, so it takes as many files as have arrived, up to
+    ``max_bytes_per_trigger``. Returns the ``StreamingQuery``.
     """
     stream = (spark.readStream.schema(SESSIONS_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+              .option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_dir))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
