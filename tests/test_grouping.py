@@ -1,5 +1,7 @@
 """The rows of a user meet before they are grouped, except those of very busy users."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,3 +21,9 @@ def test_busy_users_count_like_all_others(sessions_df):
     found = per_user(rows, lambda part: part.groupBy("user_id", "action").agg(F.count("*").alias("n")), busy_rows=2)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(
         [("busy", "a", 5), ("busy", "b", 1), ("calm", "a", 1), (None, "a", 2), (None, "b", 1)], key=str)
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark):
+    rows = spark.range(40).select(F.col("id").cast("string").alias("user_id"))
+    plan = per_user(rows, lambda part: part, rows_per_task=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[user_id#\d+\], 20\b", plan)
